@@ -68,3 +68,39 @@ def cut_lineage(df, spark: SparkSession, name: str):
     path = scratch_path(spark, name)
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (once per Spark application).
+
+    Executor-side code (pandas UDFs, ``mapInPandas``, grouped functions) refers to this
+    package's functions, so workers need it on their path. The package is zipped into the
+    shared checkpoint folder and registered with ``addPyFile``, which is how Spark
+    distributes Python dependencies to every executor, including ones added later.
+    """
+    import os
+    import zipfile
+
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    target = scratch_path(spark, "pyfiles")
+    local = target[len("file:"):] if target.startswith("file:") else target
+    if "://" in local:
+        raise RuntimeError("ship_package needs a checkpoint folder on a mounted file system; "
+                           "install the package on the executors instead")
+    os.makedirs(local, exist_ok=True)
+    archive = os.path.join(local, "sitescore.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(root, name)
+                    rel = os.path.relpath(full, os.path.dirname(pkg_dir))
+                    zf.write(full, rel)
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)
