@@ -74,25 +74,27 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     return staged.withColumn("reason", reason).drop("_json_ok", "_quoted")
 
 
-def site_rows(classified: DataFrame) -> DataFrame:
+def site_rows(classified: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per (valid line, transcript, position, k-mer) with read count and means.
 
     Means are taken over that record's own reads only; NaN in any read propagates.
     Nothing is merged across lines, so the step needs no shuffle.
     """
+    carry = list(carry)
     valid = classified.where(~F.col("blank") & F.col("reason").isNull())
-    t = valid.select("line_id", F.explode("p").alias("transcript_id", "_pos"))
-    s = t.select("line_id", "transcript_id", F.explode("_pos").alias("_position", "_kmers"))
-    k = s.select("line_id", "transcript_id",
+    t = valid.select(*carry, "line_id", F.explode("p").alias("transcript_id", "_pos"))
+    s = t.select(*carry, "line_id", "transcript_id",
+                 F.explode("_pos").alias("_position", "_kmers"))
+    k = s.select(*carry, "line_id", "transcript_id",
                  F.col("_position").cast("bigint").alias("transcript_position"),
                  F.explode("_kmers").alias("sequence", "_reads"))
     n = F.size("_reads")
     sums = F.aggregate("_reads", F.array_repeat(F.lit(0.0), N_VALUES),
                        lambda acc, r: F.zip_with(acc, r, lambda a, b: a + b))
-    means = k.select("line_id", "transcript_id", "transcript_position", "sequence",
+    means = k.select(*carry, "line_id", "transcript_id", "transcript_position", "sequence",
                      n.cast("int").alias("n_reads"),
                      F.transform(sums, lambda v: v / n).alias("_means"))
-    return means.select("line_id", "transcript_id", "transcript_position", "sequence",
+    return means.select(*carry, "line_id", "transcript_id", "transcript_position", "sequence",
                         "n_reads", *[F.col("_means")[i].alias(c)
                                      for i, c in enumerate(RAW_FEATURES)])
 
