@@ -22,4 +22,4 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
 def restrict_to_groups(df: DataFrame, groups: DataFrame, key: str = "gene_id") -> DataFrame:
     """Rows of ``df`` whose ``key`` is among the non-null keys of ``groups``, each once."""
     keys = groups.select(key).where(F.col(key).isNotNull()).distinct()
-    return df.join(broadcast_if_small(keys), key, "left_semi")
+    return df.join(broadcast_if_small(keys), key, "left_semi").select(*df.columns)
