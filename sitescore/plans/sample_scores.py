@@ -122,9 +122,14 @@ def score_summary_by_sample(spark: SparkSession, base: str,
         "mean_score")
 
 
-def write_sample_scores(scores: DataFrame, out_dir: str) -> None:
-    """One CSV folder per sample (``sample_id=<id>/``), header transcript_id,transcript_position,score."""
-    (scores.select(*SCORE_COLUMNS).repartition("sample_id")
+def write_sample_scores(scores: DataFrame, out_dir: str, files_per_sample: int = 16) -> None:
+    """One CSV folder per sample (``sample_id=<id>/``), header transcript_id,transcript_position,score.
+
+    Rows are spread over ``files_per_sample`` hash buckets of the site within each sample, so
+    a sample holding a large share of all sites is written by that many tasks, not one.
+    """
+    bucket = F.pmod(F.xxhash64("transcript_id", "transcript_position"), F.lit(files_per_sample))
+    (scores.select(*SCORE_COLUMNS).repartition("sample_id", bucket)
      .write.mode("overwrite").partitionBy("sample_id").option("header", True).csv(out_dir))
 
 

@@ -109,12 +109,19 @@ def stage_counts(spark: SparkSession, base: str) -> DataFrame:
     label_counts = labelled.agg(F.count(F.lit(1)).alias("labelled_rows"),
                                 F.count_if(F.col("label").isNull()).alias("unlabelled_rows"))
     n_labels = label_table.agg(F.count(F.lit(1)).alias("label_rows"))
-    wide = line_counts.crossJoin(site_counts).crossJoin(n_labels).crossJoin(label_counts)
-    stages = ["lines", "blank_lines", "rejected_lines", "valid_lines", "site_rows",
-              "distinct_sites", "label_rows", "labelled_rows", "unlabelled_rows"]
-    return wide.select(F.inline(F.array(*[
-        F.struct(F.lit(s).alias("stage"), F.col(s).cast("bigint").alias("n_rows"))
-        for s in stages])))
+    parts = [_as_stage_rows(line_counts), _as_stage_rows(site_counts), _as_stage_rows(n_labels),
+             _as_stage_rows(label_counts)]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def _as_stage_rows(counts: DataFrame) -> DataFrame:
+    """One-row aggregate -> one (stage, n_rows) row per column."""
+    return counts.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("stage"), F.col(c).cast("bigint").alias("n_rows"))
+        for c in counts.columns])))
 
 
 def signal_vs_label_reads(spark: SparkSession, base: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from sitescore.plans import signals
 from sitescore.sources.signals import classify_lines, rejected_lines, site_rows
 
 GOOD = '{"T1":{"10":{"AAGACCA":[[1,2,3,4,5,6,7,8,9],[3,4,5,6,7,8,9,10,11]]}}}'
@@ -65,3 +66,13 @@ def test_every_nonblank_line_lands_exactly_once(spark, medium):
     all_ids = {r[0] for r in lines.select("line_id").collect()}
     assert not valid_ids & rejected
     assert valid_ids | rejected | blank == all_ids
+
+
+def test_stage_counts_obey_their_laws(spark, medium):
+    got = {r["stage"]: r["n_rows"] for r in signals.stage_counts(spark, medium).collect()}
+    assert list(got) == ["lines", "blank_lines", "rejected_lines", "valid_lines", "site_rows",
+                         "distinct_sites", "label_rows", "labelled_rows", "unlabelled_rows"]
+    assert got["lines"] == got["blank_lines"] + got["rejected_lines"] + got["valid_lines"]
+    assert got["labelled_rows"] >= got["site_rows"]
+    assert got["rejected_lines"] == signals.signal_line_rejects(spark, medium).count()
+    assert got["site_rows"] == signals.ingest_signal_lines(spark, medium).count()
