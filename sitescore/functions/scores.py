@@ -23,15 +23,16 @@ def _null() -> Column:
     return F.lit(None).cast("double")
 
 
-def feature_column(name: str) -> Column:
+def feature_column(name: str, derived: dict[str, Column] | None = None) -> Column:
     """An input by name: a raw mean column, or a derived feature built from the means."""
-    derived = derived_feature_columns()
+    derived = derived_feature_columns() if derived is None else derived
     return derived[name] if name in derived else F.col(name)
 
 
 def scaled_inputs(model: SavedModel) -> list[Column]:
     """``(x_i - center_i) / scale_i`` for every input of a logistic model, in model order."""
-    return [(feature_column(n) - F.lit(float(c))) / F.lit(float(s))
+    derived = derived_feature_columns()
+    return [(feature_column(n, derived) - F.lit(float(c))) / F.lit(float(s))
             for n, c, s in zip(model.features, model.center, model.scale)]
 
 
@@ -81,7 +82,10 @@ def kernel_margin(spark: SparkSession, model: SavedModel, inputs: list[Column] |
         return pd.Series(out).where(~np.isnan(out), None)
 
     cols = inputs if inputs is not None else [F.col(n) for n in model.features]
-    return margin(*cols)
+    # Declared non-deterministic so that the optimizer never copies the kernel sum into a
+    # filter pushed below it (``score IS NOT NULL``, ``score > cutoff``): that would run the
+    # rows-by-vectors product twice. The value itself is a pure function of the inputs.
+    return margin.asNondeterministic()(*cols)
 
 
 def platt_probability(margin: Column, model: SavedModel) -> Column:

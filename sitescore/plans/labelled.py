@@ -15,6 +15,7 @@ from ..functions.features import apply_threshold
 from ..functions.scores import kernel_margin, logistic_score, platt_probability, scaled_inputs
 from ..operators import design, labels, metrics, sites
 from ..schema import SAMPLE_SITE_KEY, SITE_KEY
+from ..session import cut_lineage
 from ..sources.models import all_models, deployed_model, load_models, load_support_vectors, \
     named_model, validate_models
 from ..sources.tables import read_table
@@ -197,7 +198,10 @@ def model_scores_long(spark: SparkSession, base: str) -> DataFrame:
 
 
 def compare_models(spark: SparkSession, base: str) -> DataFrame:
-    return metrics.compare_models(model_scores_long(spark, base))
+    """Scores of every model are written once to the shared folder, then read by both the
+    confusion counts and the curve summary, so no kernel sum runs twice."""
+    scored = cut_lineage(model_scores_long(spark, base), spark, "model_scores")
+    return metrics.compare_models(scored)
 
 
 def support_vector_table(spark: SparkSession, base: str) -> DataFrame:

@@ -21,6 +21,10 @@ from .tables import TABLE_COLUMNS, bind_columns, read_table
 # Upper bound on support vectors pulled to the driver for one model. A kernel model is a
 # few thousand vectors at most; anything larger means the wrong table was passed.
 MAX_SUPPORT_VECTORS = 200_000
+# Copies of one support-vector row tolerated in the table before it is rejected.
+REPEAT_ALLOWANCE = 4
+# Upper bound on rows of the parameter table read at once.
+MAX_MODELS = 10_000
 
 
 @dataclass
@@ -102,26 +106,43 @@ def _row_to_model(row) -> SavedModel:
     )
 
 
+def _model_vectors(vectors: DataFrame, model: SavedModel) -> tuple[np.ndarray, np.ndarray]:
+    """(dual coefficients, vectors) of one kernel model, in ``sv_id`` order, in one job.
+
+    The table may repeat a row, so at most ``REPEAT_ALLOWANCE`` copies per vector are read
+    (a bounded ``limit``) and repeats of an ``sv_id`` are dropped here, without a shuffle.
+    """
+    cap = MAX_SUPPORT_VECTORS * REPEAT_ALLOWANCE
+    rows = (vectors.where(F.col("model_id") == model.model_id)
+            .select("sv_id", "dual_coef", "vector").limit(cap + 1).collect())
+    first = {}
+    for r in rows:
+        first.setdefault(r["sv_id"], r)
+    if len(rows) > cap or len(first) > MAX_SUPPORT_VECTORS:
+        raise ValueError(f"model {model.model_name} has more than {MAX_SUPPORT_VECTORS} "
+                         "support vectors, the most allowed for broadcast")
+    if not first:
+        raise ValueError(f"model {model.model_name} has no support vectors")
+    ordered = [first[k] for k in sorted(first)]
+    return (np.array([r["dual_coef"] for r in ordered], dtype=np.float64),
+            np.array([r["vector"] for r in ordered], dtype=np.float64))
+
+
 def collect_model(spark: SparkSession, models: DataFrame, vectors: DataFrame | None,
                   condition) -> SavedModel:
     """Pull exactly one model matching ``condition`` (with its vectors) to the driver."""
     rows = models.where(condition).limit(2).collect()
     if len(rows) != 1:
         raise ValueError(f"expected exactly one matching model, found {len(rows)}")
-    model = _row_to_model(rows[0])
+    return _checked(_row_to_model(rows[0]), vectors)
+
+
+def _checked(model: SavedModel, vectors: DataFrame | None) -> SavedModel:
+    """Attach a kernel model's vectors and check that the model can score sites."""
     if model.kind == "rbf_svm":
         if vectors is None:
             raise ValueError(f"model {model.model_name} needs its support vectors")
-        mine = vectors.where(F.col("model_id") == model.model_id)
-        n = mine.count()
-        if n == 0:
-            raise ValueError(f"model {model.model_name} has no support vectors")
-        if n > MAX_SUPPORT_VECTORS:
-            raise ValueError(f"model {model.model_name} has {n} support vectors, "
-                             f"more than the {MAX_SUPPORT_VECTORS} allowed for broadcast")
-        sv = mine.orderBy("sv_id").select("dual_coef", "vector").collect()
-        model.dual_coef = np.array([r["dual_coef"] for r in sv], dtype=np.float64)
-        model.vectors = np.array([r["vector"] for r in sv], dtype=np.float64)
+        model.dual_coef, model.vectors = _model_vectors(vectors, model)
         if model.vectors.ndim != 2 or model.vectors.shape[1] != len(model.features):
             raise ValueError(f"model {model.model_name}: vectors do not match its inputs")
         if model.gamma is None or not model.gamma > 0:
@@ -139,25 +160,29 @@ def collect_model(spark: SparkSession, models: DataFrame, vectors: DataFrame | N
     return model
 
 
+def _raw_vectors(spark: SparkSession, base: str) -> DataFrame:
+    return read_table(spark, base, "support_vectors")
+
+
 def deployed_model(spark: SparkSession, base: str) -> SavedModel:
     """The one deployed classifier, validated, with its support vectors."""
-    models = load_models(spark, base)
-    n = models.where(F.col("deployed")).count()
-    if n != 1:
-        raise ValueError(f"expected exactly one deployed model, found {n}")
-    return collect_model(spark, models, load_support_vectors(spark, base), F.col("deployed"))
+    return collect_model(spark, load_models(spark, base), _raw_vectors(spark, base),
+                         F.col("deployed"))
 
 
 def named_model(spark: SparkSession, base: str, name: str) -> SavedModel:
-    return collect_model(spark, load_models(spark, base), load_support_vectors(spark, base),
+    return collect_model(spark, load_models(spark, base), _raw_vectors(spark, base),
                          F.col("model_name") == name)
 
 
 def all_models(spark: SparkSession, base: str) -> list[SavedModel]:
-    models = load_models(spark, base)
-    vectors = load_support_vectors(spark, base)
-    ids = [r["model_id"] for r in models.select("model_id").orderBy("model_id").collect()]
-    return [collect_model(spark, models, vectors, F.col("model_id") == i) for i in ids]
+    """Every saved model, in ``model_id`` order; the parameter table is read in one job."""
+    rows = load_models(spark, base).limit(MAX_MODELS + 1).collect()
+    if len(rows) > MAX_MODELS:
+        raise ValueError(f"more than {MAX_MODELS} saved models")
+    vectors = _raw_vectors(spark, base)
+    return [_checked(_row_to_model(r), vectors)
+            for r in sorted(rows, key=lambda r: r["model_id"])]
 
 
 MODEL_COLUMNS = TABLE_COLUMNS["classifier_models"]
