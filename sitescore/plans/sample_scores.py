@@ -134,13 +134,17 @@ def write_sample_scores(scores: DataFrame, out_dir: str, files_per_sample: int =
 
 
 def run_score_sample_reads(spark: SparkSession, reads_path: str, model_dir: str,
-                           out_dir: str) -> DataFrame:
-    """Job entry point: score the reads at ``reads_path`` with the deployed model kept in
-    ``model_dir`` (a folder with ``classifier_models`` and ``support_vectors`` tables) and
-    write per-sample CSV folders to ``out_dir``."""
-    from ..sources.tables import TABLE_COLUMNS, bind_columns
-    reads = bind_columns(spark.read.parquet(reads_path), TABLE_COLUMNS["sample_reads"],
-                         "sample_reads")
+                           out_dir: str, reads_format: str = "parquet") -> DataFrame:
+    """Job entry point: score the reads at ``reads_path`` (Parquet, or a headed CSV with
+    ``reads_format="csv"``) with the deployed model kept in ``model_dir`` (a folder with
+    ``classifier_models`` and ``support_vectors`` tables) and write per-sample CSV folders
+    to ``out_dir``."""
+    from ..sources.tables import TABLE_COLUMNS, bind_columns, read_reads_csv
+    if reads_format == "csv":
+        reads = read_reads_csv(spark, reads_path)
+    else:
+        reads = bind_columns(spark.read.parquet(reads_path), TABLE_COLUMNS["sample_reads"],
+                             "sample_reads")
     model = deployed_model(spark, model_dir)
     scores = add_kernel_scores(spark, aggregate_sample_sites(reads), model).select(*SCORE_COLUMNS)
     write_sample_scores(scores, out_dir)

@@ -49,3 +49,32 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Scan one table of the folder ``base`` with its declared columns and types."""
     df = spark.read.parquet(table_path(base, name))
     return bind_columns(df, TABLE_COLUMNS[name], name)
+
+
+def read_csv_table(spark: SparkSession, path: str, name: str,
+                   optional: tuple[str, ...] = ()) -> DataFrame:
+    """Scan a headed CSV file or folder (any file name, suffix or none) as table ``name``.
+
+    Columns are bound by header name and cast to the table's types, so no inference pass
+    reads the data twice; a cell that does not parse becomes null. Columns listed in
+    ``optional`` may be absent from the file and are then null, e.g. ``sample_id`` and
+    ``read_time`` for a per-read file from a single run.
+    """
+    df = spark.read.option("header", True).option("mode", "PERMISSIVE").csv(path)
+    columns = TABLE_COLUMNS[name]
+    for c in optional:
+        if c not in df.columns:
+            df = df.withColumn(c, F.lit(None).cast(columns[c]))
+    return bind_columns(df, columns, name)
+
+
+def read_site_labels_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The site label file (header ``gene_id,transcript_id,transcript_position,label``)."""
+    return read_csv_table(spark, path, "site_labels")
+
+
+def read_reads_csv(spark: SparkSession, path: str, labelled: bool = False) -> DataFrame:
+    """A per-read CSV: labelled reads for training, or reads of one sample for scoring."""
+    if labelled:
+        return read_csv_table(spark, path, "labelled_reads")
+    return read_csv_table(spark, path, "sample_reads", optional=("sample_id", "read_time"))
