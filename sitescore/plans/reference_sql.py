@@ -301,6 +301,85 @@ SELECT threshold, precision, recall,
 FROM r ORDER BY f1 DESC, threshold ASC LIMIT 1
 """
 
+PRECISION_RECALL_TABLE = f"""
+WITH g AS (SELECT score, count(*) AS n, count(*) FILTER (WHERE y = 1) AS pos
+           FROM {_EVAL} GROUP BY score),
+c AS (SELECT score, sum(n) OVER (ORDER BY score DESC) AS called,
+             sum(pos) OVER (ORDER BY score DESC) AS tp,
+             sum(pos) OVER () AS p_all FROM g)
+SELECT score AS threshold, called AS n_called, tp, tp / called AS precision,
+  CASE WHEN p_all = 0 THEN 0 ELSE tp / p_all END AS recall
+FROM c
+"""
+
+
+def _ratio(num: str, den: str) -> str:
+    return f"CASE WHEN {den} = 0 THEN 0 ELSE ({num}) / ({den}) END"
+
+
+CLASS_REPORT = f"""
+WITH c AS ({CONFUSION_COUNTS}),
+k AS (
+  SELECT '0' AS row_name, {_ratio("tn", "tn + fn")} AS precision,
+    {_ratio("tn", "tn + fp")} AS recall, {_ratio("2 * tn", "2 * tn + fn + fp")} AS f1,
+    tn + fp AS support, tn + fp + fn + tp AS n FROM c
+  UNION ALL
+  SELECT '1', {_ratio("tp", "tp + fp")}, {_ratio("tp", "tp + fn")},
+    {_ratio("2 * tp", "2 * tp + fp + fn")}, tp + fn, tn + fp + fn + tp FROM c)
+SELECT row_name, precision, recall, f1, support FROM k
+UNION ALL
+SELECT 'accuracy', NULL, NULL, {_ratio("tp + tn", "tn + fp + fn + tp")}, tn + fp + fn + tp
+FROM c
+UNION ALL
+SELECT 'macro avg', avg(precision), avg(recall), avg(f1), max(n) FROM k
+UNION ALL
+SELECT 'weighted avg', {_ratio("sum(precision * support)", "sum(support)")},
+  {_ratio("sum(recall * support)", "sum(support)")},
+  {_ratio("sum(f1 * support)", "sum(support)")}, max(n) FROM k
+"""
+
+# The 23 model inputs of a labelled site, by name, over LABELLED_SITE_MEANS aliased ``s``.
+_INPUT_BY_NAME = dict(zip(MODEL_FEATURES, _INPUTS))
+
+MODEL_DESIGN_MATRIX = f"""
+SELECT s.transcript_id, s.transcript_position, s.gene_id, CAST(s.label AS INTEGER) AS label,
+  [{", ".join(_INPUTS)}] AS features
+FROM ({LABELLED_SITE_MEANS}) s
+WHERE s.label IN (0, 1) AND s.gene_id IS NOT NULL
+  AND {" AND ".join(f"({x}) IS NOT NULL" for x in _INPUTS)}
+"""
+
+BALANCED_CLASS_WEIGHTS = f"""
+SELECT label, count(*) AS n_rows,
+  (SELECT count(*) FROM ({MODEL_DESIGN_MATRIX}) a) / (2.0 * count(*)) AS weight
+FROM ({MODEL_DESIGN_MATRIX}) d GROUP BY label
+"""
+
+FIT_ROBUST_SCALER = "\nUNION ALL\n".join(
+    f"""SELECT CAST({i + 1} AS INTEGER) AS position, '{name}' AS feature,
+  quantile_cont(features[{i + 1}], 0.25) AS q1, quantile_cont(features[{i + 1}], 0.5) AS median,
+  quantile_cont(features[{i + 1}], 0.75) AS q3,
+  CASE WHEN quantile_cont(features[{i + 1}], 0.75) = quantile_cont(features[{i + 1}], 0.25)
+       THEN 1 ELSE quantile_cont(features[{i + 1}], 0.75)
+                   - quantile_cont(features[{i + 1}], 0.25) END AS scale
+FROM ({MODEL_DESIGN_MATRIX}) d"""
+    for i, name in enumerate(MODEL_FEATURES))
+
+
+def _named_input(i: int) -> str:
+    """Input named by the i-th (1-based) entry of the model's features array."""
+    whens = " ".join(f"WHEN '{n}' THEN {x}" for n, x in _INPUT_BY_NAME.items())
+    return f"(CASE m.features[{i}] {whens} END)"
+
+
+SCALE_SITE_FEATURES = f"""
+SELECT s.transcript_id, s.transcript_position,
+  [{", ".join(f"({_named_input(i)} - m.center[{i}]) / m.scale[{i}]"
+              for i in range(1, len(MODEL_FEATURES) + 1))}] AS scaled
+FROM ({LABELLED_SITE_MEANS}) s CROSS JOIN
+  (SELECT * FROM classifier_models WHERE model_name = 'logistic_23') m
+"""
+
 VALIDATE_SAVED_MODELS = """
 WITH sv AS (SELECT model_id, count(*) AS n, min(len(vector)) AS lo, max(len(vector)) AS hi
             FROM (SELECT DISTINCT * FROM support_vectors) GROUP BY model_id),
@@ -365,4 +444,10 @@ BY_QUERY = {
     "average_precision": AVERAGE_PRECISION,
     "best_f1_threshold": BEST_F1_THRESHOLD,
     "validate_saved_models": VALIDATE_SAVED_MODELS,
+    "precision_recall_table": PRECISION_RECALL_TABLE,
+    "class_report": CLASS_REPORT,
+    "model_design_matrix": MODEL_DESIGN_MATRIX,
+    "balanced_class_weights": BALANCED_CLASS_WEIGHTS,
+    "fit_robust_scaler": FIT_ROBUST_SCALER,
+    "scale_site_features": SCALE_SITE_FEATURES,
 }

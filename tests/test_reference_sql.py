@@ -8,7 +8,7 @@ import os
 import duckdb
 import pytest
 
-from sitescore.plans import labelled, reference_sql, sample_scores
+from sitescore.plans import labelled, reference_sql, sample_scores, training
 
 TABLES = ["signal_lines", "site_labels", "labelled_reads", "sample_reads", "seq_samples",
           "classifier_models", "support_vectors"]
@@ -47,6 +47,12 @@ QUERIES = {
     "average_precision": labelled.average_precision,
     "best_f1_threshold": labelled.best_f1_threshold,
     "validate_saved_models": labelled.validate_saved_models,
+    "precision_recall_table": labelled.precision_recall_table,
+    "class_report": labelled.class_report,
+    "model_design_matrix": labelled.model_design_matrix,
+    "balanced_class_weights": labelled.balanced_class_weights,
+    "fit_robust_scaler": training.fit_robust_scaler,
+    "scale_site_features": labelled.scale_site_features,
 }
 
 
@@ -88,7 +94,15 @@ def test_query_matches_reference(spark, folder, duck, name):
     g, w = _rows(got), _rows(want)
     for a, b in zip(g, w):
         for x, y in zip(a, b):
-            if isinstance(x, float) and isinstance(y, float):
-                assert x == pytest.approx(y, rel=1e-6, abs=1e-6), (name, a, b)
-            else:
-                assert x == y, (name, a, b)
+            _same_value(x, y, (name, a, b))
+
+
+def _same_value(x, y, where):
+    if isinstance(x, float) and isinstance(y, float):
+        assert x == pytest.approx(y, rel=1e-6, abs=1e-6), where
+    elif isinstance(x, tuple) and isinstance(y, tuple):
+        assert len(x) == len(y), where
+        for u, v in zip(x, y):
+            _same_value(u, v, where)
+    else:
+        assert x == y, where
