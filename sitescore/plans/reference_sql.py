@@ -380,6 +380,15 @@ FROM ({LABELLED_SITE_MEANS}) s CROSS JOIN
   (SELECT * FROM classifier_models WHERE model_name = 'logistic_23') m
 """
 
+HOURLY_READ_COUNTS = """
+SELECT sample_id,
+  CAST(date_trunc('hour', read_time AT TIME ZONE 'UTC') AS TIMESTAMP) AS hour_start,
+  count(*) AS n_reads,
+  count(DISTINCT (transcript_id, transcript_position)) AS n_sites
+FROM sample_reads
+GROUP BY 1, 2
+"""
+
 VALIDATE_SAVED_MODELS = """
 WITH sv AS (SELECT model_id, count(*) AS n, min(len(vector)) AS lo, max(len(vector)) AS hi
             FROM (SELECT DISTINCT * FROM support_vectors) GROUP BY model_id),
@@ -450,4 +459,5 @@ BY_QUERY = {
     "balanced_class_weights": BALANCED_CLASS_WEIGHTS,
     "fit_robust_scaler": FIT_ROBUST_SCALER,
     "scale_site_features": SCALE_SITE_FEATURES,
+    "hourly_read_counts": HOURLY_READ_COUNTS,
 }

@@ -9,6 +9,7 @@ import duckdb
 import pytest
 
 from sitescore.plans import labelled, reference_sql, sample_scores, training
+from sitescore.streaming import hourly
 
 TABLES = ["signal_lines", "site_labels", "labelled_reads", "sample_reads", "seq_samples",
           "classifier_models", "support_vectors"]
@@ -53,6 +54,7 @@ QUERIES = {
     "balanced_class_weights": labelled.balanced_class_weights,
     "fit_robust_scaler": training.fit_robust_scaler,
     "scale_site_features": labelled.scale_site_features,
+    "hourly_read_counts": hourly.hourly_read_counts,
 }
 
 
