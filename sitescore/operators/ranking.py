@@ -72,6 +72,8 @@ def hash_rank(df: DataFrame, key_cols: list[str], seed: int, purpose: str,
 
     Rows are ordered by ``(xxhash64(seed, purpose, keys), keys)``. The top bits of the hash
     define the window buckets, so buckets are evenly filled whatever the data.
+    ``partition_cols`` should have few distinct values (a class label, a model name): the
+    driver sees one total per (partition, bucket), at most 2**14 buckets per partition.
     """
     spark = df.sparkSession
     parts = list(partition_cols or [])
@@ -98,7 +100,8 @@ def running_totals(df: DataFrame, order_col: str, sum_cols: list[str],
 
     ``df`` must hold one row per (partition, value) with non-null values, e.g. the output
     of a ``groupBy(score)``. Buckets are value ranges cut at approximate quantiles, so
-    the driver only ever sees one small row per bucket.
+    the driver only ever sees one small row per bucket. ``partition_cols`` should have few
+    distinct values (a model name), as there is one such row per (partition, bucket).
     """
     spark = df.sparkSession
     parts = list(partition_cols or [])
