@@ -9,43 +9,56 @@ from ..functions.scores import kernel_margin, platt_probability
 from ..session import scratch_path
 from ..sources.models import SavedModel, deployed_model
 from ..sources.signals import classify_lines, site_rows
-from ..sources.tables import read_table
+from ..sources.tables import TABLE_COLUMNS, read_table, table_path
+
+
+def stored_order_reads(spark: SparkSession, path: str) -> DataFrame:
+    """Scan a Parquet read table with its stored order: source file and row index in it.
+
+    The order comes from the scan's file metadata, not from how splits are packed into
+    tasks, so it is the same on any cluster size and split setting. Files are taken in
+    name order, which is the order an append-only writer gives its part files.
+    """
+    raw = spark.read.parquet(path)
+    cols = {c: t for c, t in TABLE_COLUMNS["sample_reads"].items()
+            if c in ("sample_id", "read_time")}
+    bound = [F.col(c).cast(t).alias(c) for c, t in cols.items()]
+    return raw.select(*bound, F.col("_metadata.file_path").alias("source_file"),
+                      F.col("_metadata.row_index").alias("row_index"))
 
 
 def late_reads(reads: DataFrame) -> DataFrame:
     """Flag reads that arrived after a read of the same sample with a later ``read_time``.
 
-    Arrival order is the stored order of the table, captured at the scan as a
-    monotonically increasing id whose high bits are the scan partition. The running
-    maximum of earlier read times is computed per (sample, scan partition) and combined
-    with the maxima of earlier partitions (a table of one row per sample and partition),
-    so no window ever holds a whole sample.
+    ``reads`` holds ``sample_id``, ``read_time``, ``source_file`` and ``row_index``;
+    arrival order is (``source_file``, ``row_index``). The running maximum of earlier
+    read times is computed per (sample, file) and combined with the maxima of earlier
+    files (a table of one row per sample and file), so no window ever holds a whole
+    sample, only its rows of one file.
     """
-    spark = reads.sparkSession
-    seq = reads.select("sample_id", "read_time",
-                       F.monotonically_increasing_id().alias("arrival"))
-    seq = seq.withColumn("part", F.shiftright("arrival", 33))
-    part_max = seq.groupBy("sample_id", "part").agg(F.max("read_time").alias("pmax"))
-    w_parts = Window.partitionBy("sample_id").orderBy("part").rowsBetween(
-        Window.unboundedPreceding, -1)
-    # One row per (sample, scan partition): small enough for a per-sample window.
-    prior = part_max.withColumn("before", F.max("pmax").over(w_parts)).select(
-        "sample_id", "part", "before")
-    w_rows = Window.partitionBy("sample_id", "part").orderBy("arrival").rowsBetween(
+    seq = reads.select("sample_id", "read_time", "source_file", "row_index")
+    file_max = seq.groupBy("sample_id", "source_file").agg(
+        F.max("read_time").alias("fmax"))
+    w_files = Window.partitionBy("sample_id").orderBy("source_file").rowsBetween(
         Window.unboundedPreceding, -1)
-    flagged = seq.join(F.broadcast(prior), ["sample_id", "part"]) \
-        .withColumn("_in_part", F.max("read_time").over(w_rows))
-    latest_before = F.greatest(F.col("before"), F.col("_in_part"))
-    lag = F.col("latest_before").cast("double") - F.col("read_time").cast("double")
-    out = flagged.withColumn("latest_before", latest_before) \
-        .withColumn("lag_seconds", F.when(lag > 0, lag))
-    del spark
-    return out.select("sample_id", "arrival", "read_time", "lag_seconds")
+    prior = file_max.withColumn("before", F.max("fmax").over(w_files)).select(
+        F.col("sample_id").alias("_sid"), F.col("source_file").alias("_sf"), "before")
+    w_rows = Window.partitionBy("sample_id", "source_file").orderBy("row_index") \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    # One row per (sample, file), joined back on the keys the row window uses; null-safe
+    # so reads without a sample id are audited as their own group, not dropped.
+    on = F.col("sample_id").eqNullSafe(F.col("_sid")) & (F.col("source_file") == F.col("_sf"))
+    flagged = seq.join(prior, on).drop("_sid", "_sf") \
+        .withColumn("_in_file", F.max("read_time").over(w_rows))
+    latest_before = F.greatest(F.col("before"), F.col("_in_file"))
+    lag = latest_before.cast("double") - F.col("read_time").cast("double")
+    out = flagged.withColumn("lag_seconds", F.when(lag > 0, lag))
+    return out.select("sample_id", "source_file", "row_index", "read_time", "lag_seconds")
 
 
 def late_read_audit(spark: SparkSession, base: str) -> DataFrame:
     """Per sample: reads, late reads, their share, and mean and maximum lag in hours."""
-    flagged = late_reads(read_table(spark, base, "sample_reads"))
+    flagged = late_reads(stored_order_reads(spark, table_path(base, "sample_reads")))
     return flagged.groupBy("sample_id").agg(
         F.count(F.lit(1)).alias("n_reads"),
         F.count("lag_seconds").alias("n_late"),
