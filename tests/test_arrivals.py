@@ -83,3 +83,18 @@ def test_audit_matches_brute_force_on_sample_reads(spark, medium):
                     table.column("read_time").to_pylist()))
     got = _collect(arrivals.late_read_audit(spark, medium))
     _close(got, _brute_force([rows]))
+
+
+def test_audit_matches_brute_force_on_odd_tables(spark, data_root):
+    # The odd tables carry null ids and times, repeated rows and repeated keys.
+    base = os.path.join(data_root, "odd")
+    path = os.path.join(base, "sample_reads.parquet")
+    names = ([os.path.join(path, n) for n in sorted(os.listdir(path)) if n.endswith(".parquet")]
+             if os.path.isdir(path) else [path])
+    files = []
+    for name in names:
+        table = pq.read_table(name, columns=["sample_id", "read_time"])
+        files.append(list(zip(table.column("sample_id").to_pylist(),
+                              table.column("read_time").to_pylist())))
+    got = _collect(arrivals.late_read_audit(spark, base))
+    _close(got, _brute_force(files))
