@@ -36,20 +36,21 @@ def late_reads(reads: DataFrame) -> DataFrame:
     files (a table of one row per sample and file), so no window ever holds a whole
     sample, only its rows of one file.
     """
-    seq = reads.select("sample_id", "read_time", "source_file", "row_index")
-    file_max = seq.groupBy("sample_id", "source_file").agg(
-        F.max("read_time").alias("fmax"))
-    w_files = Window.partitionBy("sample_id").orderBy("source_file").rowsBetween(
+    # Reads without a sample id are audited as their own group, not dropped: the group
+    # key is the id with nulls filled plus a null flag, used as plain equi-join and
+    # window keys so the join and the row window share one shuffle of the reads.
+    keys = ["_sid", "_nosid", "source_file"]
+    seq = reads.select("sample_id", "read_time", "source_file", "row_index",
+                       F.coalesce("sample_id", F.lit(0)).alias("_sid"),
+                       F.col("sample_id").isNull().alias("_nosid"))
+    file_max = seq.groupBy(*keys).agg(F.max("read_time").alias("fmax"))
+    w_files = Window.partitionBy("_sid", "_nosid").orderBy("source_file").rowsBetween(
         Window.unboundedPreceding, -1)
-    prior = file_max.withColumn("before", F.max("fmax").over(w_files)).select(
-        F.col("sample_id").alias("_sid"), F.col("source_file").alias("_sf"), "before")
-    w_rows = Window.partitionBy("sample_id", "source_file").orderBy("row_index") \
+    # One row per (sample, file), joined back on the keys the row window uses.
+    prior = file_max.withColumn("before", F.max("fmax").over(w_files)).select(*keys, "before")
+    w_rows = Window.partitionBy(*keys).orderBy("row_index") \
         .rowsBetween(Window.unboundedPreceding, -1)
-    # One row per (sample, file), joined back on the keys the row window uses; null-safe
-    # so reads without a sample id are audited as their own group, not dropped.
-    on = F.col("sample_id").eqNullSafe(F.col("_sid")) & (F.col("source_file") == F.col("_sf"))
-    flagged = seq.join(prior, on).drop("_sid", "_sf") \
-        .withColumn("_in_file", F.max("read_time").over(w_rows))
+    flagged = seq.join(prior, keys).withColumn("_in_file", F.max("read_time").over(w_rows))
     latest_before = F.greatest(F.col("before"), F.col("_in_file"))
     lag = latest_before.cast("double") - F.col("read_time").cast("double")
     out = flagged.withColumn("lag_seconds", F.when(lag > 0, lag))
