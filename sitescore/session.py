@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+import shutil
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -38,7 +41,7 @@ def ensure_checkpoint_dir(spark: SparkSession, default: str) -> str:
     """Return the session's shared checkpoint folder, setting ``default`` only if unset."""
     current = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not current:
-        spark.conf.set(CHECKPOINT_CONF, default)
+        # The setting itself is fixed once a session runs; the context keeps its own folder.
         spark.sparkContext.setCheckpointDir(default)
         current = default
     elif not spark.sparkContext.getCheckpointDir():
@@ -77,30 +80,15 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers (once per Spark application).
 
     Executor-side code (pandas UDFs, ``mapInPandas``, grouped functions) refers to this
-    package's functions, so workers need it on their path. The package is zipped into the
-    shared checkpoint folder and registered with ``addPyFile``, which is how Spark
-    distributes Python dependencies to every executor, including ones added later.
+    package's functions, so workers need it on their path. The driver zips the package into
+    its own temporary folder; ``addPyFile`` then serves the archive to every executor,
+    including ones added later, whatever store the job's data is in.
     """
-    import os
-    import zipfile
-
     app = spark.sparkContext.applicationId
     if app in _SHIPPED:
         return
-    pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    target = scratch_path(spark, "pyfiles")
-    local = target[len("file:"):] if target.startswith("file:") else target
-    if "://" in local:
-        raise RuntimeError("ship_package needs a checkpoint folder on a mounted file system; "
-                           "install the package on the executors instead")
-    os.makedirs(local, exist_ok=True)
-    archive = os.path.join(local, "sitescore.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
-        for root, _, files in os.walk(pkg_dir):
-            for name in files:
-                if name.endswith(".py"):
-                    full = os.path.join(root, name)
-                    rel = os.path.relpath(full, os.path.dirname(pkg_dir))
-                    zf.write(full, rel)
+    package = os.path.dirname(os.path.abspath(__file__))
+    archive = shutil.make_archive(os.path.join(tempfile.mkdtemp(prefix="sitescore-"), "sitescore"),
+                                  "zip", os.path.dirname(package), os.path.basename(package))
     spark.sparkContext.addPyFile(archive)
     _SHIPPED.add(app)
