@@ -6,10 +6,9 @@ first. Two texts agree in a register with the probability Jaccard similarity of
 run whose next arrival is later than every register's first one can change nothing and stops.
 
 Registers are grouped into bands. Texts that agree in a whole band share a bucket; each bucket
-picks a leader and only pairs with the leader are verified, on all runs of both texts. Members
-unlike their leader pick another one, against which the whole bucket is verified, until no
-member is left. So the work is the size of a bucket times its number of different texts, never
-all pairs. Linked texts, and what links to them, form a class.
+picks leaders and only pairs with a leader are verified, on all runs of both texts. Linked
+texts, and what links to them, form a class, within which nothing more is compared. So the work
+is about the size of a bucket times its number of classes, not all its pairs.
 """
 
 from __future__ import annotations
@@ -117,43 +116,46 @@ def _verify(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
                      "low long, high long, near boolean", similarity=similarity)
 
 
-def _ordered(pairs: DataFrame) -> DataFrame:
-    return (pairs.where("leader != text_id")
-            .select(F.least("leader", "text_id").alias("low"), F.greatest("leader", "text_id").alias("high"))
-            .distinct())
+def classes_of_buckets(signed: DataFrame, spark: SparkSession, similarity: float) -> DataFrame:
+    """``text_id`` and ``class_id`` (the smallest text id) of all texts that are near another.
 
-
-def links(signed: DataFrame, spark: SparkSession, similarity: float) -> DataFrame:
-    """Verified pairs ``low``, ``high`` of text ids that connect all similar texts of each bucket."""
-    members = signed.select("text_id", F.explode("keys").alias("bucket"))
-    shared = (members.groupBy("bucket").agg(F.min("text_id").alias("low"), F.max("text_id").alias("high"))
+    In each round some members of a bucket lead: they are compared with all others that aren't in
+    their class yet, and leave the bucket. A bucket whose members are all in one class is done.
+    So every pair of a bucket is either compared or known to be in one class.
+    """
+    keys = signed.select("text_id", F.explode("keys").alias("bucket"))
+    shared = (keys.groupBy("bucket").agg(F.min("text_id").alias("low"), F.max("text_id").alias("high"))
               .where("low != high"))
-    members = cut_lineage(members.join(shared.select("bucket"), "bucket").distinct(), spark, "buckets")
+    members = cut_lineage(keys.join(shared.select("bucket"), "bucket").distinct()
+                          .withColumn("class_id", F.col("text_id")), spark, "buckets")
     sets = cut_lineage(signed.select("text_id", "shingles")
                        .join(members.select("text_id").distinct(), "text_id", "left_semi")
                        .dropDuplicates(["text_id"]), spark, "sets")
-    waiting, tested = members, None
+    classes = spark.createDataFrame([], "text_id long, class_id long")
+    tested, leading = spark.createDataFrame([], "low long, high long, near boolean"), 1
     while True:
-        # A different order in every bucket, so that one text doesn't lead them all.
-        order = F.struct(F.xxhash64("bucket", "text_id"), "text_id")
-        leaders = waiting.groupBy("bucket").agg(F.min(order)["text_id"].alias("leader"))
-        pairs = _ordered(members.join(leaders, "bucket"))
-        if tested is not None:
-            pairs = pairs.join(tested, ["low", "high"], "left_anti")
+        sizes = (members.groupBy("bucket").agg(
+            F.count("*").alias("size"), F.min("class_id").alias("least"), F.max("class_id").alias("most"),
+            F.min(F.xxhash64("bucket", "text_id")).alias("first")).where("least != most"))
+        # Leaders are drawn by a hash that differs between buckets; there is always one.
+        draw = F.xxhash64("bucket", "text_id")
+        leads = (draw == F.col("first")) | (F.pmod(draw, F.col("size")) < leading - 1)
+        open_members = cut_lineage(members.join(sizes, "bucket").select(
+            "text_id", "class_id", "bucket", leads.alias("leads")), spark, "members")
+        if open_members.isEmpty():
+            return classes
+        leaders = open_members.where("leads").select(
+            "bucket", F.col("text_id").alias("leader"), F.col("class_id").alias("leader_class"))
+        pairs = (open_members.join(leaders, "bucket").where("class_id != leader_class")
+                 .select(F.least("leader", "text_id").alias("low"), F.greatest("leader", "text_id").alias("high"))
+                 .distinct().join(tested, ["low", "high"], "left_anti"))
         new = cut_lineage(_verify(pairs, sets, similarity), spark, "verified")
-        if new.isEmpty() and tested is not None:
-            return tested.where("near").select("low", "high")
-        tested = new if tested is None else tested.unionByName(new)
-        near = tested.where("near")
-        near = near.select("low", "high").unionByName(
-            near.select(F.col("high").alias("low"), F.col("low").alias("high")))
-        # Members like their leader are settled, and so is the leader itself.
-        left = (waiting.join(leaders, "bucket").where("leader != text_id")
-                .join(near.select(F.col("low").alias("leader"), F.col("high").alias("text_id")),
-                      ["leader", "text_id"], "left_anti").select("text_id", "bucket"))
-        waiting = cut_lineage(left, spark, "waiting")
-        if waiting.isEmpty():
-            return tested.where("near").select("low", "high")
+        tested, leading = tested.unionByName(new), 4 * leading
+        known = classes.where("text_id != class_id").select(
+            F.col("class_id").alias("low"), F.col("text_id").alias("high"))
+        classes = components(new.where("near").select("low", "high").unionByName(known), spark)
+        members = (open_members.where("not leads").select("text_id", "bucket").join(classes, "text_id", "left")
+                   .select("text_id", "bucket", F.coalesce("class_id", "text_id").alias("class_id")))
 
 
 def components(edges: DataFrame, spark: SparkSession) -> DataFrame:
@@ -203,7 +205,7 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY)
         map_arrow(documents.select(_text_hash().alias("text_id"), "text"), _sign_batches,
                   "text_id long, keys array<long>, shingles binary", bands=BANDS, rows_each=BAND_ROWS)
         .where("length(shingles) > 0"), spark, "signatures")
-    classes = components(links(signed, spark, similarity), spark)
+    classes = classes_of_buckets(signed, spark, similarity)
     named = (rows.groupBy("text_hash").agg(F.min("doc_id").alias("first"))
              .join(classes.withColumnRenamed("text_id", "text_hash"), "text_hash", "left")
              .withColumn("root", F.coalesce("class_id", "text_hash")).drop("class_id"))

@@ -25,10 +25,12 @@ PATTERNS = (
 #: Runs of key characters that the models judge: shorter ones say too little.
 CANDIDATE = ("random", rf"(?<![{KEY}])[{KEY}]{{20,}}", 0, 20)
 #: Mean log-likelihood ratio for each pair of characters from which on a run counts as random.
-THRESHOLD = 1.0
+THRESHOLD = 0.9
 #: Strings from which the models learn, with their labels.
 ORDINARY = rf"(?<![{KEY}])[{KEY}]{{4,}}"
 CHARACTERS = 128
+#: Occurrences added to each transition, of ordinary and of random strings.
+PRIOR = (0.5, 20.0)
 SPAN = "struct<start:int,kind:int,end:int,value:string>"
 
 
@@ -83,8 +85,9 @@ def _pair(first: Column, second: Column) -> Column:
 def train(strings: DataFrame) -> list[float]:
     """Log-likelihood ratio, random over ordinary, of each character following each other one.
 
-    ``strings`` has ``value``, ``random`` (its label) and ``number`` (how often it was seen). Every
-    transition counts one half more than it was seen. With no strings all ratios are 0.
+    ``strings`` has ``value``, ``random`` (its label) and ``number`` (how often it was seen). Each
+    model also expects every character after every other one: ``PRIOR`` says how often, more for
+    random strings, of which no sample shows all alphabets. With no strings all ratios are 0.
     """
     value = F.col("value")
     pairs = F.transform(F.sequence(F.lit(1), F.length("value") - 1), lambda at: _pair(
@@ -92,7 +95,7 @@ def train(strings: DataFrame) -> list[float]:
     counts = (strings.where("length(value) > 1 and value rlike '^[ -~]+$'")
               .select("random", "number", F.explode(pairs).alias("pair"))
               .groupBy("pair").pivot("random", [False, True]).agg(F.sum("number")).collect())
-    seen = [[0.5] * CHARACTERS ** 2 for _ in range(2)]
+    seen = [[number] * CHARACTERS ** 2 for number in PRIOR]
     for pair, *numbers in counts:
         for label, number in enumerate(numbers):
             seen[label][pair] += number or 0
