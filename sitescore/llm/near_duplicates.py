@@ -7,8 +7,7 @@ run whose next arrival is later than every register's first one can change nothi
 
 Registers are grouped into bands. Texts that agree in a whole band share a bucket; each bucket
 picks leaders and only pairs with a leader are verified, on all runs of both texts. Linked
-texts, and what links to them, form a class, within which nothing more is compared. So the work
-is about the size of a bucket times its number of classes, not all its pairs.
+texts, and what links to them, form a class, within which nothing more is compared.
 """
 
 from __future__ import annotations
@@ -116,46 +115,101 @@ def _verify(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
                      "low long, high long, near boolean", similarity=similarity)
 
 
+def _shingle_rows(batches):
+    for batch in batches:
+        sets = [np.frombuffer(x.as_buffer(), "<u4") for x in batch.column("shingles")]
+        owner = np.repeat(batch.column("text_id").to_numpy(), [len(x) for x in sets])
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(owner), pa.array(np.concatenate(sets).astype(np.int64))], ["text_id", "shingle"])
+
+
+def _shared_shingles(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """How many shingles each text has (``total``), and how many that another member has too."""
+    own = sets.join(members.select("text_id").distinct(), "text_id", "left_semi")
+    rows = map_arrow(own, _shingle_rows, "text_id long, shingle long")
+    common = rows.groupBy("shingle").agg(F.count("*").alias("texts")).where("texts > 1")
+    shared = rows.join(common, "shingle").groupBy("text_id").agg(F.count("*").alias("shared"))
+    return (own.select("text_id", (F.length("shingles") / 4).alias("total"))
+            .join(shared, "text_id", "left").na.fill(0, ["shared"]))
+
+
 def classes_of_buckets(signed: DataFrame, spark: SparkSession, similarity: float) -> DataFrame:
     """``text_id`` and ``class_id`` (the smallest text id) of all texts that are near another.
 
-    In each round some members of a bucket lead: they are compared with all others that aren't in
-    their class yet, and leave the bucket. A bucket whose members are all in one class is done.
-    So every pair of a bucket is either compared or known to be in one class.
+    Members of a bucket are compared in three rounds, always with members that aren't in their
+    class yet; a bucket whose members are all in one class is done.
+
+    1. One member leads, and is compared with all others. This settles most buckets.
+    2. The member leads that has the most shingles in common with others: the original, if the
+       bucket is a family of copies.
+    3. All members outside the bucket's largest class lead.
+
+    So every pair is either compared, or known to be in one class, or can't be similar enough: of
+    two texts at most the shingles can be common that each shares with any other open member.
     """
     keys = signed.select("text_id", F.explode("keys").alias("bucket"))
-    shared = (keys.groupBy("bucket").agg(F.min("text_id").alias("low"), F.max("text_id").alias("high"))
-              .where("low != high"))
-    members = cut_lineage(keys.join(shared.select("bucket"), "bucket").distinct()
+    several = (keys.groupBy("bucket").agg(F.min("text_id").alias("low"), F.max("text_id").alias("high"))
+               .where("low != high"))
+    members = cut_lineage(keys.join(several.select("bucket"), "bucket").distinct()
                           .withColumn("class_id", F.col("text_id")), spark, "buckets")
     sets = cut_lineage(signed.select("text_id", "shingles")
                        .join(members.select("text_id").distinct(), "text_id", "left_semi")
                        .dropDuplicates(["text_id"]), spark, "sets")
-    classes = spark.createDataFrame([], "text_id long, class_id long")
-    tested, leading = spark.createDataFrame([], "low long, high long, near boolean"), 1
-    while True:
-        sizes = (members.groupBy("bucket").agg(
-            F.count("*").alias("size"), F.min("class_id").alias("least"), F.max("class_id").alias("most"),
-            F.min(F.xxhash64("bucket", "text_id")).alias("first")).where("least != most"))
-        # Leaders are drawn by a hash that differs between buckets; there is always one.
-        draw = F.xxhash64("bucket", "text_id")
-        leads = (draw == F.col("first")) | (F.pmod(draw, F.col("size")) < leading - 1)
-        open_members = cut_lineage(members.join(sizes, "bucket").select(
-            "text_id", "class_id", "bucket", leads.alias("leads")), spark, "members")
-        if open_members.isEmpty():
-            return classes
-        leaders = open_members.where("leads").select(
-            "bucket", F.col("text_id").alias("leader"), F.col("class_id").alias("leader_class"))
-        pairs = (open_members.join(leaders, "bucket").where("class_id != leader_class")
-                 .select(F.least("leader", "text_id").alias("low"), F.greatest("leader", "text_id").alias("high"))
-                 .distinct().join(tested, ["low", "high"], "left_anti"))
-        new = cut_lineage(_verify(pairs, sets, similarity), spark, "verified")
-        tested, leading = tested.unionByName(new), 4 * leading
-        known = classes.where("text_id != class_id").select(
-            F.col("class_id").alias("low"), F.col("text_id").alias("high"))
-        classes = components(new.where("near").select("low", "high").unionByName(known), spark)
-        members = (open_members.where("not leads").select("text_id", "bucket").join(classes, "text_id", "left")
-                   .select("text_id", "bucket", F.coalesce("class_id", "text_id").alias("class_id")))
+    draw = F.struct(F.xxhash64("bucket", "text_id"), "text_id")
+    leaders = (members.groupBy("bucket").agg(F.min(draw)["text_id"].alias("leader")))
+    pairs = _pairs(members.join(leaders, "bucket").where("text_id != leader"))
+    tested = cut_lineage(_verify(pairs, sets, similarity), spark, "verified")
+    classes = components(tested.where("near"), spark)
+
+    # Leaders have met everyone in their bucket and leave it.
+    members = _open(members.join(leaders, "bucket").where("text_id != leader"), classes)
+    members = cut_lineage(members.join(_shared_shingles(members, sets), "text_id"), spark, "members")
+    if members.isEmpty():
+        return classes
+    leaders = members.groupBy("bucket").agg(F.max(F.struct("shared", "text_id"))["text_id"].alias("leader"))
+    pairs = _pairs(members.join(leaders, "bucket").where("text_id != leader")).join(
+        tested, ["low", "high"], "left_anti")
+    new = cut_lineage(_verify(pairs, sets, similarity), spark, "verified")
+    classes = _joined(classes, new, spark)
+
+    members = cut_lineage(_open(members.join(leaders, "bucket").where("text_id != leader"), classes),
+                          spark, "members")
+    if members.isEmpty():
+        return classes
+    largest = (members.groupBy("bucket", "class_id").agg(F.count("*").alias("size")).groupBy("bucket")
+               .agg(F.max(F.struct("size", "class_id"))["class_id"].alias("largest")))
+    outside = members.join(largest, "bucket").where("class_id != largest").select(
+        "bucket", F.col("text_id").alias("leader"), F.col("class_id").alias("leader_class"),
+        F.col("total").alias("leader_total"), F.col("shared").alias("leader_shared"))
+    common = F.least("shared", "leader_shared")
+    pairs = _pairs(members.join(outside, (members["bucket"] == outside["bucket"])
+                                & (F.col("class_id") != F.col("leader_class"))
+                                & (common >= similarity * (F.col("total") + F.col("leader_total") - common))))
+    pairs = pairs.join(tested.unionByName(new), ["low", "high"], "left_anti")
+    return _joined(classes, cut_lineage(_verify(pairs, sets, similarity), spark, "verified"), spark)
+
+
+def _pairs(rows: DataFrame) -> DataFrame:
+    return rows.select(F.least("leader", "text_id").alias("low"),
+                       F.greatest("leader", "text_id").alias("high")).distinct()
+
+
+def _open(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """Members, with their present class, of buckets that have more than one class."""
+    rows = (members.drop("class_id", "leader").join(classes, "text_id", "left")
+            .withColumn("class_id", F.coalesce("class_id", "text_id")))
+    mixed = (rows.groupBy("bucket").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high"))
+             .where("low != high"))
+    return rows.join(mixed, "bucket", "left_semi")
+
+
+def _joined(classes: DataFrame, verified: DataFrame, spark: SparkSession) -> DataFrame:
+    """Classes after more links between texts have been found."""
+    new = verified.where("near").select("low", "high")
+    if new.isEmpty():
+        return classes
+    return components(new.unionByName(classes.select(
+        F.col("class_id").alias("low"), F.col("text_id").alias("high"))), spark)
 
 
 def components(edges: DataFrame, spark: SparkSession) -> DataFrame:
