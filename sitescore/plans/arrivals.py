@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..streaming.store import read_if_present
 from ..functions.scores import kernel_margin, platt_probability
 from ..session import scratch_path
 from ..sources.models import SavedModel, deployed_model
@@ -69,12 +70,8 @@ def late_read_audit(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _ledger(spark: SparkSession, out_dir: str) -> set[str]:
-    import os
-    path = f"{out_dir}/_finished_files"
-    local = path[len("file:"):] if path.startswith("file:") else path
-    if "://" not in local and not os.path.exists(local):
-        return set()
-    return {r[0] for r in spark.read.parquet(path).collect()}
+    finished = read_if_present(spark, f"{out_dir}/_finished_files")
+    return set() if finished is None else {r[0] for r in finished.collect()}
 
 
 def run_resumable_scoring(lines: DataFrame, model: SavedModel, out_dir: str,

@@ -21,6 +21,8 @@ N_VALUES = len(RAW_FEATURES)
 # quoted number is not a number. Object keys are followed by ':' and never match.
 _QUOTED_ARRAY_VALUE = r'[\[,]\s*"[^"]*"\s*[,\]]'
 _INTEGER_KEY = r"^-?[0-9]+$"
+# Infinite numbers, which the parser takes although JSON has none.
+_INFINITE = r"[\[,:]\s*[+-]?(Infinity|INF)\b"
 
 
 def _levels(p: Column, on_kmer) -> Column:
@@ -37,9 +39,11 @@ def _dup(m: Column) -> Column:
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Attach ``blank``, parsed ``p`` and ``reason`` (null for valid lines) to every line."""
     line = F.col("line")
-    p = F.from_json(line, SIGNAL_SCHEMA)
-    as_object = F.from_json(line, "map<string,string>")
-    json_ok = as_object.isNotNull() | F.expr("try_parse_json(line)").isNotNull()
+    strict = {"allowSingleQuotes": "false"}
+    p = F.from_json(line, SIGNAL_SCHEMA, strict)
+    # The parser stops after a first value. As an element of an array the line must be one whole.
+    elements = F.from_json(F.concat(F.lit("["), line, F.lit(",{}]")), "array<string>", strict)
+    json_ok = F.coalesce(F.size(elements) == 2, F.lit(False)) & ~line.rlike(_INFINITE)
 
     def bad_structure(pp: Column) -> Column:
         return (
@@ -65,7 +69,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
                           line.rlike(_QUOTED_ARRAY_VALUE).alias("_quoted"))
     reason = (
         F.when(F.col("blank"), F.lit(None).cast("string"))
-        .when(F.col("p").isNull() & ~F.col("_json_ok"), "not_json")
+        .when(~F.col("_json_ok"), "not_json")
         .when(F.col("p").isNull() | F.col("_quoted") | bad_structure(F.col("p")), "bad_shape")
         .when(bad_position, "bad_position")
         .when(duplicate, "duplicate_key")

@@ -51,20 +51,26 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return bind_columns(df, TABLE_COLUMNS[name], name)
 
 
+#: Texts that stand for a missing value in CSV files.
+MISSING = ["", "NA", "N/A", "NULL", "null", "None"]
+
+
 def read_csv_table(spark: SparkSession, path: str, name: str,
-                   optional: tuple[str, ...] = ()) -> DataFrame:
+                   optional: dict[str, object] = {}) -> DataFrame:
     """Scan a headed CSV file or folder (any file name, suffix or none) as table ``name``.
 
     Columns are bound by header name and cast to the table's types, so no inference pass
-    reads the data twice; a cell that does not parse becomes null. Columns listed in
-    ``optional`` may be absent from the file and are then null, e.g. ``sample_id`` and
-    ``read_time`` for a per-read file from a single run.
+    reads the data twice; a missing value or a cell that does not parse becomes null. Columns
+    listed in ``optional`` may be absent from the file and then have the value given there.
     """
     df = spark.read.option("header", True).option("mode", "PERMISSIVE").csv(path)
     columns = TABLE_COLUMNS[name]
-    for c in optional:
+    for c, value in optional.items():
         if c not in df.columns:
-            df = df.withColumn(c, F.lit(None).cast(columns[c]))
+            df = df.withColumn(c, F.lit(value).cast(columns[c]))
+    df = df.select(*[
+        (F.when(~F.trim(F.col(c).cast("string")).isin(MISSING), F.col(c)).try_cast(columns[c]).alias(c)
+         if c in columns else F.col(c)) for c in df.columns])
     return bind_columns(df, columns, name)
 
 
@@ -74,7 +80,10 @@ def read_site_labels_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_reads_csv(spark: SparkSession, path: str, labelled: bool = False) -> DataFrame:
-    """A per-read CSV: labelled reads for training, or reads of one sample for scoring."""
+    """A per-read CSV: labelled reads for training, or reads to score.
+
+    A file from a single run may lack ``sample_id``, and is then sample 0, and ``read_time``.
+    """
     if labelled:
         return read_csv_table(spark, path, "labelled_reads")
-    return read_csv_table(spark, path, "sample_reads", optional=("sample_id", "read_time"))
+    return read_csv_table(spark, path, "sample_reads", optional={"sample_id": 0, "read_time": None})

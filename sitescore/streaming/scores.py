@@ -39,48 +39,29 @@ def add_scores(spark: SparkSession, sums: DataFrame, model: SavedModel) -> DataF
     return scored.drop(*RAW_FEATURES)
 
 
-def _add_sums(key: list[str], spark: SparkSession, model: SavedModel):
-    def run(old: DataFrame | None, new: DataFrame) -> DataFrame:
-        new = new.select(*key, "bucket", *STATE_COLS)
-        if old is None:
-            total = new
-        else:
-            both = old.select(*key, "bucket", *STATE_COLS).unionByName(new)
-            total = both.groupBy(*key, "bucket").agg(
-                *[F.sum(c).cast("bigint" if c.startswith("cnt") or c == "n_reads"
-                                else "double").alias(c) for c in STATE_COLS])
-        return add_scores(spark, total, model)
-    return run
+def upsert_batch(reads: DataFrame, table: str, batch_id: int) -> bool:
+    """Add one batch of raw reads to the score table; False if the batch was there already.
 
-
-def ledger_path(table: str) -> str:
-    return f"{table.rstrip('/')}/_merged_batches"
-
-
-def merged_batches(spark: SparkSession, table: str) -> set[int]:
-    path = ledger_path(table)
-    if not store._exists(path):
-        return set()
-    return {r[0] for r in spark.read.parquet(path).select("batch_id").collect()}
-
-
-def upsert_batch(reads: DataFrame, table: str, batch_id: int, model: SavedModel,
-                 n_buckets: int = store.DEFAULT_BUCKETS) -> bool:
-    """Merge one batch of raw reads into the score table; skip an already merged batch.
-
-    The ledger row is written after the data, and a replayed batch rebuilds the same
-    version from the same base, so a crash at any point is safe to retry.
+    A batch is kept as its own partition of per-site sums, so its cost follows its own size,
+    batches may arrive in any order, and one that is delivered again, or was cut short by a
+    crash, replaces itself.
     """
-    spark = reads.sparkSession
-    if batch_id in merged_batches(spark, table):
+    known = store.read_if_present(reads.sparkSession, table)
+    if known is not None and not known.where(F.col("batch") == batch_id).isEmpty():
         return False
-    store.merge(site_sums(reads), table, SAMPLE_SITE_KEY, batch_id,
-                _add_sums(SAMPLE_SITE_KEY, spark, model), n_buckets)
-    spark.createDataFrame([(int(batch_id),)], "batch_id bigint").write.mode("append") \
-        .parquet(ledger_path(table))
+    (site_sums(reads).withColumn("batch", F.lit(int(batch_id)))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("batch").parquet(table))
     return True
 
 
+def merged_scores(spark: SparkSession, table: str, model: SavedModel) -> DataFrame:
+    """Scores of all sites over the batches merged so far."""
+    total = spark.read.parquet(table).groupBy(*SAMPLE_SITE_KEY).agg(
+        *[F.sum(c).alias(c) for c in STATE_COLS])
+    return add_scores(spark, total, model).select(*SAMPLE_SITE_KEY, "n_reads", "score")
+
+
 def current_scores(spark: SparkSession, table: str) -> DataFrame:
     cur = store.read_table(spark, table)
     return cur.select(*SAMPLE_SITE_KEY, F.col("n_reads").cast("bigint"), "score")
@@ -95,10 +76,10 @@ def upsert_site_scores(spark: SparkSession, base: str, n_batches: int = 4) -> Da
     batch = F.pmod(F.xxhash64(*[F.col(c) for c in TABLE_COLUMNS["sample_reads"]]),
                    F.lit(n_batches))
     for b in range(n_batches):
-        upsert_batch(reads.where(batch == b), table, b, model)
+        upsert_batch(reads.where(batch == b), table, b)
     # A replayed batch is recognised and changes nothing.
-    upsert_batch(reads.where(batch == 0), table, 0, model)
-    return current_scores(spark, table)
+    upsert_batch(reads.where(batch == 0), table, 0)
+    return merged_scores(spark, table, model)
 
 
 def run_stream_sample_scores(spark: SparkSession, reads_path: str, model: SavedModel,

@@ -1,7 +1,8 @@
 """A keyed Parquet table updated in place by batches, idempotently.
 
 Rows are spread over ``n_buckets`` hash buckets of the key. A batch rewrites only the
-buckets it touches, as a new version folder named by the batch id:
+buckets it touches, as a new version folder named by the batch id, which must rise from batch
+to batch as a stream's ids do:
 ``<path>/bucket=<b>/version=<batch>``. Readers take, per bucket, the highest version.
 Re-running a batch rebuilds the same version from the same base (the highest version
 *below* it), so a retried or replayed batch leaves the table unchanged, and a crash
@@ -12,6 +13,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,22 +24,22 @@ def bucket_of(key: list[str], n_buckets: int) -> Column:
     return F.pmod(F.xxhash64(*[F.col(k) for k in key]), F.lit(n_buckets)).cast("int")
 
 
-def _exists(path: str) -> bool:
-    local = path[len("file:"):] if path.startswith("file:") else path
-    return os.path.exists(local) if "://" not in local else True
+def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path`` in any store; None if nothing has been written there."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
 def read_versions(spark: SparkSession, path: str, below: int | None = None
                   ) -> DataFrame | None:
     """Current rows: per bucket, the highest version (optionally below a batch id)."""
-    if not _exists(path):
+    allv = read_if_present(spark, path)
+    if allv is None:
         return None
-    try:
-        allv = spark.read.parquet(path)
-    except Exception as err:  # an empty folder has no schema yet
-        if "UNABLE_TO_INFER_SCHEMA" in str(err) or "Unable to infer schema" in str(err):
-            return None
-        raise
     if below is not None:
         allv = allv.where(F.col("version") < below)
     latest = allv.groupBy("bucket").agg(F.max("version").alias("version"))

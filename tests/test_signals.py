@@ -11,6 +11,12 @@ GOOD = '{"T1":{"10":{"AAGACCA":[[1,2,3,4,5,6,7,8,9],[3,4,5,6,7,8,9,10,11]]}}}'
 # Deliberately broken lines, made up for the test.
 CASES = [
     ('{"T1":{"10":{"AAG":[[1,2,3,4,5,6,7,8,9]', "not_json"),
+    (GOOD + " more", "not_json"),
+    (GOOD + GOOD, "not_json"),
+    (GOOD + "}", "not_json"),
+    (GOOD.replace('"', "'"), "not_json"),
+    (GOOD.replace("[[1,", "[[Infinity,"), "not_json"),
+    (GOOD.replace("[[1,", "[[+INF,"), "not_json"),
     ('{"T1":{"10":{"AAG":[["1",2,3,4,5,6,7,8,9]]}}}', "bad_shape"),
     ('{"T1":{"10":{"AAG":[["NaN",2,3,4,5,6,7,8,9]]}}}', "bad_shape"),
     ('{"T1":{"10":{"AAG":[[null,2,3,4,5,6,7,8,9]]}}}', "bad_shape"),

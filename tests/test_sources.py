@@ -6,6 +6,9 @@ import os
 
 from pyspark.sql import functions as F
 
+from sitescore.operators.sites import aggregate_sample_sites
+from sitescore.plans.sample_scores import add_kernel_scores, run_score_sample_reads
+from sitescore.sources.models import deployed_model
 from sitescore.sources.tables import read_reads_csv, read_site_labels_csv, read_table
 
 
@@ -33,7 +36,7 @@ def test_sample_read_csv_may_lack_sample_and_time(spark, small, tmp_out):
     path = os.path.join(tmp_out, "reads")
     _write(reads, path)
     got = read_reads_csv(spark, path)
-    assert got.where(F.col("sample_id").isNotNull() | F.col("read_time").isNotNull()).count() == 0
+    assert got.where((F.col("sample_id") != 0) | F.col("read_time").isNotNull()).count() == 0
     _same(got.drop("sample_id", "read_time"), reads.select(*[c for c in got.columns
                                                              if c in reads.columns]))
 
@@ -43,3 +46,18 @@ def test_labelled_read_csv_round_trips(spark, small, tmp_out):
     path = os.path.join(tmp_out, "labelled")
     _write(reads, path)
     _same(read_reads_csv(spark, path, labelled=True), reads)
+
+
+def test_plain_read_csv_is_scored(spark, small, tmp_out):
+    reads = read_table(spark, small, "sample_reads").drop("sample_id", "read_time")
+    path, out = os.path.join(tmp_out, "plain"), os.path.join(tmp_out, "scored")
+    _write(reads.na.fill("NA", ["gene_id"]).withColumn("feature_1", F.coalesce(
+        F.col("feature_1").cast("string"), F.lit("NA"))), path)
+    got = run_score_sample_reads(spark, path, small, out, reads_format="csv")
+    want = (aggregate_sample_sites(reads.withColumn("sample_id", F.lit(0)))
+            .where("transcript_id is not null and transcript_position is not null"))
+    assert got.count() == want.count() > 0
+    scored = add_kernel_scores(spark, want, deployed_model(spark, small))
+    key = ["transcript_id", "transcript_position"]
+    off = got.join(scored.select(*key, F.col("score").alias("other")), key)
+    assert off.where(~(F.abs(F.col("score") - F.col("other")) < 1e-9)).count() == 0

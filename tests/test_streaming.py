@@ -45,20 +45,15 @@ def test_upserted_table_equals_batch_scores(spark, odd):
     _same(_rounded(got), _batch_scores(spark, odd))
 
 
-def test_replayed_batch_changes_nothing(spark, odd, tmp_out):
+def test_batches_merge_in_any_order_and_once(spark, odd, tmp_out):
     model = deployed_model(spark, odd)
     reads = read_table(spark, odd, "sample_reads")
+    part = F.coalesce(F.pmod(F.col("transcript_position") + F.col("sample_id"), F.lit(3)), F.lit(0))
     table = os.path.join(tmp_out, "scores")
-    first = reads.where(F.col("transcript_position") % 2 == 0)
-    rest = reads.where(~(F.col("transcript_position") % 2 == 0)
-                       | F.col("transcript_position").isNull())
-    assert scores.upsert_batch(first, table, 0, model)
-    assert scores.upsert_batch(rest, table, 1, model)
-    before = _rounded(scores.current_scores(spark, table)).collect()
-    assert not scores.upsert_batch(first, table, 0, model)
-    after = _rounded(scores.current_scores(spark, table)).collect()
-    assert sorted(before, key=repr) == sorted(after, key=repr)
-    assert len({tuple(r[:3]) for r in after}) == len(after)
+    for batch in (2, 0, 1):
+        assert scores.upsert_batch(reads.where(part == batch), table, batch)
+        assert not scores.upsert_batch(reads.where(part == batch), table, batch)
+    _same(_rounded(scores.merged_scores(spark, table, model)), _batch_scores(spark, odd))
 
 
 def test_streamed_scores_equal_batch_scores(spark, odd):
