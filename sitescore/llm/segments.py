@@ -14,7 +14,8 @@ from collections.abc import Callable
 import numpy as np
 from tokenizers import Tokenizer
 
-#: Pieces kept by a worker; when full the memory starts afresh, which costs time, not results.
+#: Pieces kept by a worker. The first ones are mostly the frequent ones; later ones are encoded
+#: each time once so many are kept, which costs time, not results.
 KEPT_PIECES = 1_000_000
 #: Longer pieces are encoded each time, so that the memory stays bounded in bytes.
 KEPT_LENGTH = 64
@@ -39,8 +40,6 @@ class PieceMemory:
     def __call__(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian bytes of the encoder's width."""
         pieces = [cut(text) for text in texts]
-        if len(self.inner) > KEPT_PIECES:
-            self.inner.clear()
         self.first.clear()
         unseen = list(set().union(*(p[1:] for p in pieces)).difference(self.inner))
         self.inner.update(zip(unseen, self.encode([" " + piece for piece in unseen])))
@@ -48,8 +47,9 @@ class PieceMemory:
         self.first.update(zip(heads, self.encode(heads)))
         found = self.inner.__getitem__
         result = [self.first[p[0]] + b"".join(map(found, p[1:])) for p in pieces]
+        full = len(self.inner) > KEPT_PIECES
         for piece in unseen:
-            if len(piece) > KEPT_LENGTH:
+            if full or len(piece) > KEPT_LENGTH:
                 del self.inner[piece]
         return result
 
