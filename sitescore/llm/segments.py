@@ -10,6 +10,7 @@ from __future__ import annotations
 import functools
 import re
 from collections.abc import Callable
+from string import punctuation
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -41,8 +42,17 @@ class PieceMemory:
         """The ids of each text as little-endian bytes of the encoder's width."""
         pieces = [cut(text) for text in texts]
         self.first.clear()
-        unseen = list(set().union(*(p[1:] for p in pieces)).difference(self.inner))
-        self.inner.update(zip(unseen, self.encode([" " + piece for piece in unseen])))
+        unseen = set().union(*(p[1:] for p in pieces)).difference(self.inner)
+        # No merge joins letters and the signs after them, so a word is encoded once for all signs.
+        stems = {piece: stem for piece in unseen
+                 if (stem := piece.rstrip(punctuation)) != piece and stem.isalpha()}
+        plain = list(unseen.difference(stems).union(stems.values()).difference(self.inner))
+        self.inner.update(zip(plain, self.encode([" " + piece for piece in plain])))
+        ends = list({piece[len(stem):] for piece, stem in stems.items()})
+        signs = dict(zip(ends, self.encode(ends)))
+        self.inner.update({piece: self.inner[stem] + signs[piece[len(stem):]]
+                           for piece, stem in stems.items()})
+        unseen.update(plain)
         heads = list({p[0] for p in pieces})
         self.first.update(zip(heads, self.encode(heads)))
         found = self.inner.__getitem__
