@@ -30,63 +30,108 @@ def cut(text: str) -> list[str]:
     return _CUT.split(text) if _BLANK_RUN.search(text) else text.split(" ")
 
 
+class _Ids(dict):
+    """Id bytes by piece. A new piece gets an empty array, to be filled once it is encoded."""
+
+    def __missing__(self, piece: str) -> bytearray:
+        self[piece] = hole = bytearray()
+        self.unseen[piece] = hole
+        return hole
+
+
 class PieceMemory:
     """Encodes texts piece by piece; ``encode`` turns a list of pieces into a list of id bytes."""
 
     def __init__(self, encode: Callable[[list[str]], list[bytes]]):
         self.encode = encode
-        self.inner: dict[str, bytes] = {}
-        self.first: dict[str, bytes] = {}
+        self.inner = _Ids({"": b""})
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian bytes of the encoder's width."""
-        pieces = [cut(text) for text in texts]
-        self.first.clear()
-        unseen = set().union(*(p[1:] for p in pieces)).difference(self.inner)
+        inner, unseen = self.inner, {}
+        inner.unseen = unseen
+        heads, parts = [], []
+        for text in texts:
+            pieces = cut(text)
+            heads.append(pieces[0])
+            pieces[0] = ""  # no blank came before it, so it is encoded apart
+            parts.append(list(map(inner.__getitem__, pieces)))
+        self._fill(unseen)
+        first = list(set(heads))
+        head_ids = dict(zip(first, self.encode(first)))
+        result = [head_ids[head] + b"".join(part) for head, part in zip(heads, parts)]
+        full = len(inner) > KEPT_PIECES
+        for piece, ids in unseen.items():
+            if full or len(piece) > KEPT_LENGTH:
+                del inner[piece]
+            else:
+                inner[piece] = bytes(ids)
+        return result
+
+    def _fill(self, unseen: dict[str, bytearray]) -> None:
         # No merge joins letters and the signs after them, so a word is encoded once for all signs.
         stems = {piece: stem for piece in unseen
                  if (stem := piece.rstrip(punctuation)) != piece and stem.isalpha()}
-        plain = list(unseen.difference(stems).union(stems.values()).difference(self.inner))
-        self.inner.update(zip(plain, self.encode([" " + piece for piece in plain])))
+        words = {stem: self.inner[stem] for stem in set(stems.values())}
+        # Words of letters alone come together, as the encoder is faster on them.
+        plain = sorted((piece for piece in unseen if piece not in stems), key=str.isalpha)
+        for piece, ids in zip(plain, self.encode([" " + piece for piece in plain])):
+            unseen[piece] += ids
         ends = list({piece[len(stem):] for piece, stem in stems.items()})
         signs = dict(zip(ends, self.encode(ends)))
-        self.inner.update({piece: self.inner[stem] + signs[piece[len(stem):]]
-                           for piece, stem in stems.items()})
-        unseen.update(plain)
-        heads = list({p[0] for p in pieces})
-        self.first.update(zip(heads, self.encode(heads)))
-        found = self.inner.__getitem__
-        result = [self.first[p[0]] + b"".join(map(found, p[1:])) for p in pieces]
-        full = len(self.inner) > KEPT_PIECES
-        for piece in unseen:
-            if full or len(piece) > KEPT_LENGTH:
-                del self.inner[piece]
-        return result
+        for piece, stem in stems.items():
+            unseen[piece] += words[stem] + signs[piece[len(stem):]]
+
+
+def _piece_marks(tokenizer: Tokenizer) -> tuple[np.ndarray, int]:
+    """Which ids mark a word of letters after a blank: exactly one of its ids does.
+
+    Vocabularies write the blank into a word's first token, or a word's end into its last.
+    Returns the marked ids, and how many ids after a mark the next word begins (0 or 1).
+    """
+    vocabulary = tokenizer.get_vocab()
+    ending = any(token.endswith("</w>") for token in vocabulary)
+    marks = np.zeros(max(vocabulary.values()) + 1, bool)
+    marks[[i for token, i in vocabulary.items()
+           if (token.endswith("</w>") if ending else token.startswith("\u0120"))]] = True
+    return marks, int(ending)
 
 
 def _library_encoder(path: str, width: type) -> Callable[[list[str]], list[bytes]]:
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+    marks, after = _piece_marks(tokenizer)
+
+    def split(ids: np.ndarray, starts: np.ndarray) -> list[bytes]:
+        data, size = ids.tobytes(), ids.itemsize
+        edges = [*(starts * size).tolist(), len(data)]
+        return [data[a:b] for a, b in zip(edges, edges[1:])]
+
+    def encode_group(group: list[str]) -> list[bytes]:
+        # One call for many pieces: a separate result object for each costs more than its encoding.
+        text = "".join(group)
+        if text.replace(" ", "").isalpha():
+            [found] = tokenizer.encode_batch_fast([text], add_special_tokens=False)
+            ids = np.array(found.ids, width)
+            at = np.flatnonzero(marks[ids])
+            if len(at) == len(group):
+                return split(ids, np.concatenate([[0], at[:-1] + 1]) if after else at)
+        # Every piece starts at a known character of the joined text.
+        found = tokenizer.encode(text, add_special_tokens=False)
+        begins = np.array([a for a, _ in found.offsets], np.int64)
+        lengths = np.array([len(piece) for piece in group])
+        return split(np.array(found.ids, width),
+                     np.searchsorted(begins, np.cumsum(lengths) - lengths, side="left"))
 
     def encode(pieces: list[str]) -> list[bytes]:
-        # One call for many pieces: a separate result object for each costs more
-        # than its encoding. Every piece starts at a known character of the joined text.
         result: list[bytes] = []
         for start in range(0, len(pieces), 64):
             group = pieces[start:start + 64]
-            if not all(piece.startswith(" ") for piece in group):
+            if all(piece.startswith(" ") for piece in group):
+                result += encode_group(group)
+            else:
                 found = tokenizer.encode_batch_fast(group, add_special_tokens=False)
                 result += [np.array(x.ids, width).tobytes() for x in found]
-                continue
-            found = tokenizer.encode("".join(group), add_special_tokens=False)
-            ids = np.array(found.ids, width)
-            begins = np.array([a for a, _ in found.offsets], np.int64)
-            ends = np.cumsum([len(piece) for piece in group])
-            cuts = np.searchsorted(begins, ends, side="left")
-            data, size, last = ids.tobytes(), ids.itemsize, 0
-            for stop in (cuts * size).tolist():
-                result.append(data[last:stop])
-                last = stop
         return result
 
     return encode
