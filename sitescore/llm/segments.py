@@ -70,8 +70,9 @@ class PieceMemory:
 
     def _fill(self, unseen: dict[str, bytearray]) -> None:
         # No merge joins letters and the signs after them, so a word is encoded once for all signs.
+        # Some capitals become a letter and an accent in lower case, which joins the signs.
         stems = {piece: stem for piece in unseen
-                 if (stem := piece.rstrip(punctuation)) != piece and stem.isalpha()}
+                 if (stem := piece.rstrip(punctuation)) != piece and stem.lower().isalpha()}
         words = {stem: self.inner[stem] for stem in set(stems.values())}
         # Words of letters alone come together, as the encoder is faster on them.
         plain = sorted((piece for piece in unseen if piece not in stems), key=str.isalpha)

@@ -25,7 +25,11 @@ def library_ids(path: str, texts: list[str | None]) -> list[np.ndarray]:
 
 
 def test_pieces_give_the_ids_of_the_whole_text(odd_rows, tokenizer_dir):
-    texts = [text or "" for _, text in odd_rows]
+    # Made up: blanks, signs, letters that change in lower case and unseen characters in any order.
+    draw = random.Random(1)
+    signs = "ab \u0130' .,\n\t\u00e9\u0301\u65e51<|s\u200b  "
+    texts = [text or "" for _, text in odd_rows] + [
+        "".join(draw.choices(signs, k=draw.randrange(60))) for _ in range(5000)]
     for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):
         path = os.path.join(tokenizer_dir, name)
         memory = segments.library_memory(path, "<u4")
