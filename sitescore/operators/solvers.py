@@ -3,7 +3,8 @@
 A model is ``theta`` over a feature map ``phi(x)`` (the raw inputs, scaled inputs plus a
 bias, or an RBF feature map). Each pass over the cached training rows computes, per
 partition and per model, the loss, gradient and Hessian with NumPy (``mapInPandas``);
-the driver sums those small pieces and takes a damped Newton step. Several models (CV
+executors add those small pieces up in groups, and the driver sums the last few and takes a
+damped Newton step. Several models (CV
 folds, grid candidates) advance together, one pass per iteration for all of them.
 
 Objectives, with per-row weight ``w`` and per-coordinate penalty ``lam``:
@@ -21,10 +22,17 @@ from typing import Callable
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel, TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ..session import ship_package
 
+#: Sums of one partition: ``slopes`` holds the gradient, then the Hessian, as 64-bit floats.
+PARTIAL_SUMS = "model int, part int, loss double, slopes binary"
+#: Partial sums that one task, or the driver, adds up for a model.
+FAN_IN = 32
+
 FeatureMap = Callable[[np.ndarray], np.ndarray]
 
 
@@ -106,23 +114,32 @@ def _partial_sums(specs: list[ModelSpec], active: list[int], thetas: list[np.nda
         for i, a in acc.items():
             finite = np.isfinite(a[0]) and np.all(np.isfinite(a[1])) and np.all(np.isfinite(a[2]))
             # Arrow turns NaN into null, so an overflowing trial point is sent as +inf loss.
-            rows.append((i, float(a[0]) if finite else float("inf"),
-                         np.nan_to_num(a[1]).tolist(), np.nan_to_num(a[2]).ravel().tolist()))
-        yield pd.DataFrame(rows, columns=["model", "loss", "grad", "hess"])
+            rows.append((i, TaskContext.get().partitionId(), float(a[0]) if finite else float("inf"),
+                         np.concatenate([a[1], a[2].ravel()]).tobytes()))
+        yield pd.DataFrame(rows, columns=["model", "part", "loss", "slopes"])
     return run
 
 
-def _evaluate(data: DataFrame, specs, active, thetas, deltas):
+def _add_parts(key: tuple, parts: pd.DataFrame) -> pd.DataFrame:
+    slopes = sum(np.frombuffer(x) for x in parts["slopes"])
+    return pd.DataFrame([(*key, parts["loss"].sum(), slopes.tobytes())], columns=parts.columns)
+
+
+def _evaluate(data: DataFrame, n_parts: int, specs, active, thetas, deltas):
     ship_package(data.sparkSession)
-    out = data.mapInPandas(_partial_sums(specs, active, thetas, deltas),
-                           "model int, loss double, grad array<double>, hess array<double>")
+    out = data.mapInPandas(_partial_sums(specs, active, thetas, deltas), PARTIAL_SUMS)
+    while n_parts > FAN_IN:  # executors add up the parts until few are left
+        out = (out.withColumn("part", F.floor(F.col("part") / FAN_IN).cast("int"))
+               .groupBy("model", "part").applyInPandas(_add_parts, PARTIAL_SUMS))
+        n_parts = -(-n_parts // FAN_IN)
     sums = {i: [0.0, np.zeros(specs[i].dim), np.zeros((specs[i].dim, specs[i].dim))]
             for i in active}
     for r in out.collect():
         s = sums[r["model"]]
         s[0] += r["loss"]
-        s[1] += np.asarray(r["grad"])
-        s[2] += np.asarray(r["hess"]).reshape(s[2].shape)
+        slopes = np.frombuffer(r["slopes"])
+        s[1] += slopes[:len(s[1])]
+        s[2] += slopes[len(s[1]):].reshape(s[2].shape)
     for j, i in enumerate(active):
         lam = specs[i].penalty if specs[i].penalty is not None else np.zeros(specs[i].dim)
         th = thetas[j]
@@ -159,13 +176,14 @@ def fit_models(data: DataFrame, specs: list[ModelSpec], max_iter: int = 100,
         if s.loss == "logistic":
             s.min_delta = s.delta = 0.0
     state: dict[int, dict] = {}
+    n_parts = data.rdd.getNumPartitions()
     for _ in range(max_iter * 12):
         active = [i for i, s in enumerate(specs) if not s.done]
         if not active:
             break
         trial = [state[i]["trial"] if "trial" in state.get(i, {}) else specs[i].theta
                  for i in active]
-        sums = _evaluate(data, specs, active, trial, [specs[i].delta for i in active])
+        sums = _evaluate(data, n_parts, specs, active, trial, [specs[i].delta for i in active])
         for j, i in enumerate(active):
             spec = specs[i]
             loss, grad, hess = sums[i]
@@ -206,16 +224,10 @@ def fit_models(data: DataFrame, specs: list[ModelSpec], max_iter: int = 100,
 
 
 def training_frame(rows: DataFrame, x_col: str, label_col: str = "label",
-                   target_col: str | None = None, fold_col: str | None = None,
-                   max_partitions: int = 64) -> DataFrame:
+                   target_col: str | None = None, fold_col: str | None = None) -> DataFrame:
     """Project rows to the solver's columns, persisted so each Newton pass is a re-read."""
-    from pyspark import StorageLevel
-    from pyspark.sql import functions as F
     t = F.col(target_col) if target_col else F.col(label_col).cast("double")
     fold = F.col(fold_col).cast("int") if fold_col else F.lit(-1)
     df = rows.select(F.col(x_col).alias("x"), t.cast("double").alias("t"),
                      F.col(label_col).cast("int").alias("label"), fold.alias("fold"))
-    n_parts = df.rdd.getNumPartitions()
-    if n_parts > max_partitions:
-        df = df.coalesce(max_partitions)
     return df.persist(StorageLevel.MEMORY_AND_DISK)

@@ -10,6 +10,7 @@
 from __future__ import annotations
 
 import datetime
+import functools
 import json
 
 import numpy as np
@@ -19,11 +20,12 @@ from pyspark.sql import functions as F
 from ..functions.scores import kernel_margin, platt_probability
 from ..operators import classifiers, metrics, sampling, scaling
 from ..operators.design import balanced_class_weights
-from ..schema import MODEL_FEATURES, RAW_FEATURES, SITE_KEY
+from ..schema import MODEL_FEATURES, RAW_FEATURES, SAMPLE_SITE_KEY, SITE_KEY
 from ..session import cut_lineage, scratch_path
-from ..sources.models import SavedModel, save_model
+from ..sources.models import SavedModel, deployed_model, save_models
 from .labelled import model_design_matrix, svm_site_labels
 from .resampling import run_smote_enn, training_design_rows
+from .sample_scores import sample_sites, write_sample_scores
 from .sampling import ROW_ID, TRAINING_COLUMNS, marked_signal_rows, tuning_sample
 
 
@@ -66,7 +68,7 @@ def fit_logistic_model(rows: DataFrame, c: float = 1.0, name: str = "logistic_23
 
 def fit_logistic(spark: SparkSession, base: str) -> DataFrame:
     model = fit_logistic_model(model_design_matrix(spark, base))
-    save_model(spark, model, scratch_path(spark, "logistic_model"))
+    save_models(spark, [model], scratch_path(spark, "logistic_model"))
     theta = np.r_[model.coef, model.intercept]
     return _coefficient_table(spark, theta, MODEL_FEATURES)
 
@@ -130,7 +132,7 @@ def fit_rbf_svm(spark: SparkSession, base: str) -> DataFrame:
 
 
 def svm_grid_search(spark: SparkSession, base: str) -> DataFrame:
-    rows = cut_lineage(_with_folds(complete_raw(tuning_sample(spark, base)), 42)
+    rows = cut_lineage(complete_raw(_with_folds(tuning_sample(spark, base), 42))
                        .withColumn("x", raw_array()), spark, "tuning_rows")
     table = classifiers.grid_search(rows, "x", len(RAW_FEATURES))
     best = table[table["best"]].iloc[0]
@@ -143,35 +145,45 @@ def svm_grid_search(spark: SparkSession, base: str) -> DataFrame:
                                  "std_accuracy double, best boolean")
 
 
-def _evaluate_kernel_model(spark: SparkSession, model: SavedModel, test: DataFrame
-                           ) -> DataFrame:
-    scored = test.withColumn("margin", kernel_margin(spark, model)) \
-        .withColumn("score", platt_probability(F.col("margin"), model)) \
-        .withColumn("prediction", (F.col("margin") > 0).cast("int")) \
-        .withColumn("model_name", F.lit(model.model_name))
-    return scored
+def _with_kernel_scores(spark: SparkSession, model: SavedModel, sites: DataFrame) -> DataFrame:
+    return sites.withColumn("margin", kernel_margin(spark, model)) \
+        .withColumn("score", platt_probability(F.col("margin"), model))
 
 
-def train_svm_models(spark: SparkSession, base: str, out_dir: str | None = None,
-                     n: int = 16000) -> DataFrame:
-    """Two calibrated RBF models (first and last negative slice) compared on test genes."""
+def _split_signal_rows(spark: SparkSession, base: str) -> DataFrame:
+    """Labelled signal sites marked train or test, written once; no gene is on both sides."""
     marked = cut_lineage(marked_signal_rows(spark, base), spark, "svm_marked_rows")
     audit = sampling.overlap_audit(marked).collect()[0]
     if audit["n_overlap"] != 0:
         raise RuntimeError(f"gene leak: {audit['n_overlap']} genes on both sides")
-    test = marked.where((F.col("split") == "test") & F.col("label").isNotNull())
-    out_dir = out_dir or scratch_path(spark, "svm_models")
-    scored = []
+    return marked
+
+
+def fit_slice_models(spark: SparkSession, base: str, marked: DataFrame, n: int = 16000
+                     ) -> list[SavedModel]:
+    """Calibrated RBF models of the first and the last slice of negatives; the last is deployed."""
+    models = []
     for side, seed, name, mid in (("first", 42, "first_slice", 1), ("last", 1, "last_slice", 2)):
         rows = cut_lineage(svm_training_set(spark, base, side, n, 42, marked), spark,
                            f"svm_{side}_rows")
-        model = fit_rbf_model(rows, seed=seed, model_id=mid, name=name)
-        model.deployed = side == "last"
-        save_model(spark, model, out_dir)
-        scored.append(_evaluate_kernel_model(spark, model, test))
-    both = scored[0].unionByName(scored[1])
-    both = cut_lineage(both.select("model_name", "label", "margin", "score", "prediction"),
-                       spark, "svm_test_scores")
+        models.append(fit_rbf_model(rows, seed=seed, model_id=mid, name=name))
+    models[-1].deployed = True
+    return models
+
+
+def compare_on_test_genes(spark: SparkSession, models: list[SavedModel], marked: DataFrame
+                          ) -> DataFrame:
+    """Counts and metrics of each model over all labelled test rows.
+
+    A row that misses a mean has no margin: it is called 0 and left out of the curves.
+    """
+    test = marked.where((F.col("split") == "test") & F.col("label").isNotNull())
+    columns = ["model_name", "label", "margin", "score", "prediction"]
+    scored = [_with_kernel_scores(spark, model, test)
+              .withColumn("prediction", F.coalesce((F.col("margin") > 0).cast("int"), F.lit(0)))
+              .withColumn("model_name", F.lit(model.model_name)).select(*columns)
+              for model in models]
+    both = cut_lineage(functools.reduce(DataFrame.unionByName, scored), spark, "svm_test_scores")
     counts = metrics.counts_to_metrics(metrics.confusion_counts(both, ["model_name"]))
     curves = metrics._curve_summary(both, ["model_name"]).select(
         "model_name", "roc_auc", "average_precision")
@@ -180,6 +192,32 @@ def train_svm_models(spark: SparkSession, base: str, out_dir: str | None = None,
         "roc_auc", "average_precision")
 
 
+def train_svm_models(spark: SparkSession, base: str, out_dir: str | None = None,
+                     n: int = 16000) -> DataFrame:
+    """Two calibrated RBF models, saved for scoring in ``out_dir`` and compared on held-out genes."""
+    marked = _split_signal_rows(spark, base)
+    models = fit_slice_models(spark, base, marked, n)
+    save_models(spark, models, out_dir or scratch_path(spark, "svm_models"))
+    return compare_on_test_genes(spark, models, marked)
+
+
+def train_save_and_score(spark: SparkSession, base: str, out_dir: str | None = None,
+                         n: int = 16000) -> DataFrame:
+    """Train on signal lines, save the models, load the deployed one and score all sample sites.
+
+    ``out_dir/models`` holds the models of the latest run and ``out_dir/scores`` the scores as
+    CSV per sample. A site that misses a mean has neither margin nor score.
+    """
+    out_dir = out_dir or scratch_path(spark, "trained_scores")
+    save_models(spark, fit_slice_models(spark, base, _split_signal_rows(spark, base), n),
+                f"{out_dir}/models")
+    model = deployed_model(spark, f"{out_dir}/models")
+    scored = cut_lineage(_with_kernel_scores(spark, model, sample_sites(spark, base))
+                         .select(*SAMPLE_SITE_KEY, "margin", "score"), spark, "trained_site_scores")
+    write_sample_scores(scored, f"{out_dir}/scores")
+    return scored
+
+
 def train_logistic_model(spark: SparkSession, base: str, out_dir: str | None = None
                          ) -> DataFrame:
     """The logistic job; writes model, test scores (CSV) and metrics under ``out_dir``."""
@@ -199,7 +237,7 @@ def train_logistic_model(spark: SparkSession, base: str, out_dir: str | None = N
         spark, "logistic_test_scores")
     best = metrics.best_f1_threshold(scored).collect()
     model.threshold = float(best[0]["threshold"]) if best else 0.5
-    save_model(spark, model, f"{out_dir}/model")
+    save_models(spark, [model], f"{out_dir}/model")
     called = scored.withColumn("prediction",
                                (F.col("score") >= F.lit(model.threshold)).cast("int"))
     scored.select(*SITE_KEY, "score").write.mode("overwrite").option("header", True) \

@@ -9,6 +9,7 @@ broadcast variable.
 
 from __future__ import annotations
 
+import datetime
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from .tables import TABLE_COLUMNS, bind_columns, read_table
+from .tables import TABLE_COLUMNS, read_table, table_path
 
 # Upper bound on support vectors pulled to the driver for one model. A kernel model is a
 # few thousand vectors at most; anything larger means the wrong table was passed.
@@ -185,40 +186,24 @@ def all_models(spark: SparkSession, base: str) -> list[SavedModel]:
             for r in sorted(rows, key=lambda r: r["model_id"])]
 
 
-MODEL_COLUMNS = TABLE_COLUMNS["classifier_models"]
-SV_COLUMNS = TABLE_COLUMNS["support_vectors"]
-
-
-def save_model(spark: SparkSession, model: SavedModel, path: str) -> None:
-    """Write one model as the two tables above under ``path`` (``models``, ``vectors``)."""
-    import datetime
-    row = {
-        "model_id": model.model_id, "model_name": model.model_name, "kind": model.kind,
-        "features": list(model.features),
-        "center": None if model.center is None else [float(v) for v in model.center],
-        "scale": None if model.scale is None else [float(v) for v in model.scale],
-        "coef": None if model.coef is None else [float(v) for v in model.coef],
-        "intercept": float(model.intercept), "gamma": model.gamma,
-        "platt_a": model.platt_a, "platt_b": model.platt_b, "threshold": model.threshold,
-        "deployed": bool(model.deployed),
-        "trained_at": datetime.datetime.now(datetime.timezone.utc),
-    }
-    schema = ", ".join(f"{c} {t}" for c, t in MODEL_COLUMNS.items())
-    spark.createDataFrame([row], schema).write.mode("append").parquet(f"{path}/models")
-    if model.vectors is not None:
-        rows = [(model.model_id, i, float(a), [float(v) for v in vec])
-                for i, (a, vec) in enumerate(zip(model.dual_coef, model.vectors))]
-        schema = ", ".join(f"{c} {t}" for c, t in SV_COLUMNS.items())
-        spark.createDataFrame(rows, schema).write.mode("append").parquet(f"{path}/vectors")
-
-
-def load_saved(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
-    """Read a folder written by :func:`save_model` back as (models, vectors) tables."""
-    import os
-    models = bind_columns(spark.read.parquet(f"{path}/models"), MODEL_COLUMNS, "models")
-    vec_path = f"{path}/vectors"
-    if vec_path.startswith("/") and not os.path.exists(vec_path):
-        vectors = spark.createDataFrame([], ", ".join(f"{c} {t}" for c, t in SV_COLUMNS.items()))
-    else:
-        vectors = bind_columns(spark.read.parquet(vec_path), SV_COLUMNS, "vectors")
-    return models, vectors
+def save_models(spark: SparkSession, models: list[SavedModel], base: str) -> None:
+    """Write ``models`` as the two tables of the folder ``base``, in place of those of an earlier run.
+
+    Every function above that takes a folder can load them from there.
+    """
+    trained_at = datetime.datetime.now(datetime.timezone.utc)
+
+    def floats(values) -> list[float] | None:
+        return None if values is None else [float(v) for v in values]
+
+    rows = [{"model_id": m.model_id, "model_name": m.model_name, "kind": m.kind,
+             "features": list(m.features), "center": floats(m.center), "scale": floats(m.scale),
+             "coef": floats(m.coef), "intercept": float(m.intercept), "gamma": m.gamma,
+             "platt_a": m.platt_a, "platt_b": m.platt_b, "threshold": m.threshold,
+             "deployed": bool(m.deployed), "trained_at": trained_at} for m in models]
+    vectors = [{"model_id": m.model_id, "sv_id": i, "dual_coef": float(a), "vector": floats(v)}
+               for m in models if m.vectors is not None
+               for i, (a, v) in enumerate(zip(m.dual_coef, m.vectors))]
+    for name, table in (("support_vectors", vectors), ("classifier_models", rows)):
+        schema = ", ".join(f"{c} {t}" for c, t in TABLE_COLUMNS[name].items())
+        spark.createDataFrame(table, schema).write.mode("overwrite").parquet(table_path(base, name))

@@ -1,10 +1,8 @@
 """Reads per sample and hour of sequencing time, maintained from the read stream.
 
-A streaming aggregation counts reads per (sample, hour, site) with a 31-hour watermark on
-``read_time``: rows arrive at most 30 hours behind later reads, so every late row still
-finds its hour's state, and state older than that is released. Each micro-batch
-replaces the updated (sample, hour, site) counts in a keyed table (idempotent);
-``n_sites`` is then the number of site rows per (sample, hour).
+Each micro-batch leaves its own partition of counts per (sample, hour, site); the totals are
+their sums. A read counts in the hour of its ``read_time`` however late it arrives, no state is
+held between batches, and a batch that runs again after a crash replaces its own partition.
 """
 
 from __future__ import annotations
@@ -16,33 +14,39 @@ from ..session import scratch_path
 from ..sources.tables import TABLE_COLUMNS
 from . import store
 
-KEY = ["sample_id", "hour_start", "transcript_id", "transcript_position"]
-LATENESS = "31 hours"
+SITE_COUNTS = ("sample_id long, hour_start timestamp, transcript_id string, "
+               "transcript_position long, n_reads long, batch long")
 
 
 def run_hourly_counts(spark: SparkSession, reads_path: str, table: str, checkpoint: str,
                       max_files: int | None = None):
+    """Add the reads that arrived at ``reads_path`` since the last run to ``table``."""
     schema = ", ".join(f"{c} {t}" for c, t in TABLE_COLUMNS["sample_reads"].items())
     reads = store.stream_parquet(spark, reads_path, schema, max_files)
-    counts = (reads.withWatermark("read_time", LATENESS)
-              .groupBy("sample_id", F.window("read_time", "1 hour").alias("w"),
-                       "transcript_id", "transcript_position")
-              .agg(F.count(F.lit(1)).alias("n_reads"))
-              .select("sample_id", F.col("w.start").alias("hour_start"), "transcript_id",
-                      "transcript_position", "n_reads"))
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        store.merge(batch, table, KEY, batch_id, store.replace_by_key(KEY))
+    def add(batch: DataFrame, batch_id: int) -> None:
+        (batch.groupBy("sample_id", F.window("read_time", "1 hour").alias("w"),
+                       "transcript_id", "transcript_position")
+         .agg(F.count(F.lit(1)).alias("n_reads"))
+         .select("sample_id", F.col("w.start").alias("hour_start"), "transcript_id",
+                 "transcript_position", "n_reads", F.lit(batch_id).alias("batch"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch").parquet(table))
 
-    query = (counts.writeStream.outputMode("update").foreachBatch(upsert)
+    query = (reads.writeStream.foreachBatch(add)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
     return query
 
 
 def hourly_counts_from_table(spark: SparkSession, table: str) -> DataFrame:
-    cur = store.read_table(spark, table)
-    return cur.groupBy("sample_id", "hour_start").agg(
+    """Totals over all batches; a table that no read has reached gives no rows."""
+    counts = store.read_if_present(spark, table)
+    if counts is None:
+        counts = spark.createDataFrame([], SITE_COUNTS)
+    sites = counts.groupBy("sample_id", "hour_start", "transcript_id", "transcript_position").agg(
+        F.sum("n_reads").alias("n_reads"))
+    return sites.groupBy("sample_id", "hour_start").agg(
         F.sum("n_reads").cast("bigint").alias("n_reads"),
         F.count(F.lit(1)).alias("n_sites"))
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from sitescore.operators import classifiers
+from sitescore.operators import classifiers, solvers
 
 
 def _frame(spark, x, y):
@@ -88,3 +88,17 @@ def test_rbf_beats_linear_on_a_ring(spark):
     acc = ((fmap(x) @ spec.theta > 0).astype(int) == y).mean()
     assert acc > 0.9
     assert isinstance(spec, ModelSpec)
+
+
+def test_parts_summed_on_executors_give_the_same_step(spark, monkeypatch):
+    draw = np.random.default_rng(3)
+    rows = [([float(a), float(b)], int(a + draw.normal() > 0)) for a, b in draw.normal(size=(200, 2))]
+    frame = spark.createDataFrame(rows, "x array<double>, label int").repartition(9)
+    data = solvers.training_frame(frame, "x")
+    spec = solvers.ModelSpec(dim=3, feature_map=solvers.identity_with_bias)
+    start = [np.array([0.3, -0.2, 0.1])]
+    few = solvers._evaluate(data, 9, [spec], [0], start, [0.0])[0]
+    monkeypatch.setattr(solvers, "FAN_IN", 2)
+    many = solvers._evaluate(data, 9, [spec], [0], start, [0.0])[0]
+    assert all(np.allclose(a, b, rtol=1e-12) for a, b in zip(few, many))
+    data.unpersist()

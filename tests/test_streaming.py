@@ -92,3 +92,15 @@ def test_hourly_counts_match_a_plain_count(spark, odd):
     got = [(s, h.replace(tzinfo=None), n, m) for s, h, n, m in got]
     want = [(s, h.replace(tzinfo=None), n, m) for s, h, n, m in want]
     assert got == want
+
+
+def test_late_reads_count_after_a_restart(spark, odd, tmp_out):
+    data = pq.read_table(os.path.join(odd, "sample_reads.parquet")).sort_by([("read_time", "descending")])
+    src, table, ckpt = (os.path.join(tmp_out, name) for name in ("incoming", "table", "ckpt"))
+    os.makedirs(src)
+    step = -(-data.num_rows // 4)
+    for i in range(4):  # the newest reads come first
+        pq.write_table(data.slice(i * step, step), os.path.join(src, f"reads-{i}.parquet"))
+        if i in (1, 3):
+            hourly.run_hourly_counts(spark, src, table, ckpt, max_files=1)
+    _same(hourly.hourly_counts_from_table(spark, table), hourly.hourly_read_counts(spark, odd))
