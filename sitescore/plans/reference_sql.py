@@ -216,6 +216,15 @@ WHERE p.protocol = 'direct_rna' AND x.score IS NOT NULL
 GROUP BY p.cell_line, x.transcript_id, x.transcript_position
 """
 
+CELL_LINE_SPECIFIC_SITES = f"""
+WITH scores AS ({CELL_LINE_SITE_SCORES})
+SELECT h.transcript_id, h.transcript_position, h.cell_line AS high_cell_line,
+  l.cell_line AS low_cell_line, h.mean_score AS high_score, l.mean_score AS low_score,
+  h.mean_score - l.mean_score AS difference
+FROM scores h JOIN scores l USING (transcript_id, transcript_position)
+WHERE h.mean_score > 0.6 AND l.mean_score <= 0.6
+"""
+
 SVM_SITE_LABELS = f"""
 SELECT x.transcript_id, x.transcript_position, s.label, x.margin, x.score,
   CASE WHEN x.margin IS NULL THEN NULL WHEN x.margin > 0 THEN 1 ELSE 0 END AS prediction
@@ -444,6 +453,7 @@ BY_QUERY = {
     "top_sites_per_sample": TOP_SITES_PER_SAMPLE,
     "score_summary_by_sample": SCORE_SUMMARY_BY_SAMPLE,
     "cell_line_site_scores": CELL_LINE_SITE_SCORES,
+    "cell_line_specific_sites": CELL_LINE_SPECIFIC_SITES,
     "svm_site_labels": SVM_SITE_LABELS,
     "logistic_site_scores": LOGISTIC_SITE_SCORES,
     "thresholded_site_calls": THRESHOLDED_SITE_CALLS,

@@ -87,6 +87,26 @@ def cell_line_site_scores(spark: SparkSession, base: str,
         F.count_if(is_high_confidence(F.col("score"), cutoff)).alias("n_high"))
 
 
+def cell_line_specific_sites(spark: SparkSession, base: str,
+                             cutoff: float = HIGH_CONFIDENCE_CUTOFF) -> DataFrame:
+    """Sites that look modified in one cell line and not in another that scored them.
+
+    One row per site and ordered pair of cell lines. A site's scores, one per cell line, are
+    gathered once, so the sites are scored and shuffled once and not joined to themselves.
+    """
+    line = F.struct("cell_line", "mean_score")
+    high = is_high_confidence(F.col("mean_score"), cutoff)
+    sites = cell_line_site_scores(spark, base).groupBy("transcript_id", "transcript_position").agg(
+        F.collect_list(F.when(high, line)).alias("highs"),
+        F.collect_list(F.when(~high, line)).alias("lows"))
+    pairs = sites.withColumn("high", F.explode("highs")).withColumn("low", F.explode("lows"))
+    return pairs.select(
+        "transcript_id", "transcript_position",
+        F.col("high.cell_line").alias("high_cell_line"), F.col("low.cell_line").alias("low_cell_line"),
+        F.col("high.mean_score").alias("high_score"), F.col("low.mean_score").alias("low_score"),
+        (F.col("high.mean_score") - F.col("low.mean_score")).alias("difference"))
+
+
 def gene_site_summary(spark: SparkSession, base: str,
                       cutoff: float = HIGH_CONFIDENCE_CUTOFF) -> DataFrame:
     """Per (sample, gene). Partial aggregation before the exchange keeps a hot gene cheap."""

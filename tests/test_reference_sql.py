@@ -39,6 +39,7 @@ QUERIES = {
     "top_sites_per_sample": sample_scores.top_sites_per_sample,
     "score_summary_by_sample": sample_scores.score_summary_by_sample,
     "cell_line_site_scores": sample_scores.cell_line_site_scores,
+    "cell_line_specific_sites": sample_scores.cell_line_specific_sites,
     "svm_site_labels": labelled.svm_site_labels,
     "logistic_site_scores": labelled.logistic_site_scores,
     "thresholded_site_calls": labelled.thresholded_site_calls,
