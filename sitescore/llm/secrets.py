@@ -61,14 +61,12 @@ def _known(text: Column) -> Column:
 
 
 def labelled_strings(documents: DataFrame) -> DataFrame:
-    """Training strings from texts in which a pattern finds a secret: ``value``, ``random``, ``number``.
+    """Training strings from all texts: ``value``, ``random``, ``number``.
 
-    What the patterns find is random; all other words of these texts are ordinary.
+    What the patterns find is random; all other words are ordinary, also those of texts without a
+    secret. Otherwise few secrets would leave the model of ordinary strings with little to learn from.
     """
-    holds = F.lit(False)
-    for _, pattern, _, _ in PATTERNS:
-        holds = holds | F.col("text").rlike(pattern)
-    rows = documents.select("text").where(holds).select("text", F.transform(
+    rows = documents.select("text", F.transform(
         _known(F.col("text")), lambda span: span["value"]).alias("secrets"))
     words = F.array_except(F.regexp_extract_all("text", F.lit(ORDINARY), F.lit(0)), F.col("secrets"))
     labelled = F.concat(*(F.transform(strings, lambda value: F.struct(
