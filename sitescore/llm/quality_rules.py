@@ -26,8 +26,6 @@ NGRAM_WORDS = (1, 2)
 PRIOR = 16
 #: Texts whose mean log ratio is lower are rejected.
 THRESHOLD = -0.04
-#: So many trusted texts at most teach the trusted multinomial, chosen by a hash of their id.
-TRUSTED_TEXTS = 20_000
 MIN_WORDS = 50
 #: Percentage of words in repeated windows above which a text is rejected.
 MAX_REPEATED = 50
@@ -57,13 +55,16 @@ def _count_batches(batches):
 def log_ratios(documents: DataFrame, trusted: DataFrame) -> np.ndarray:
     """Log of trusted over raw probability for each hash bucket.
 
-    The raw counts cover every text of ``documents``. ``trusted`` holds the ``doc_id`` of
-    trusted texts, of which at most ``TRUSTED_TEXTS`` are used. Without any, all ratios are 0.
+    The raw counts cover every text of ``documents``, the trusted ones every text whose ``doc_id``
+    is in ``trusted``. Without any, all ratios are 0.
     """
-    chosen = (trusted.select("doc_id").where("doc_id is not null").distinct()
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRUSTED_TEXTS)
-              .withColumn("trusted", F.lit(True)))
-    marked = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id", "left")
+    chosen = (trusted.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("key")).distinct()
+              .select("key", F.lit(True).alias("named"), F.lit(True).alias("trusted")))
+    # Trusted ids can be too many to broadcast. Texts without an id match nothing; a hash stands for
+    # it, so that the join doesn't gather them in one task.
+    marked = documents.select(F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")).alias("key"),
+                              F.col("doc_id").isNotNull().alias("named"), "text").join(
+        chosen.hint("merge"), ["key", "named"], "left")
     counts = map_arrow(marked.select("text", F.coalesce("trusted", F.lit(False)).alias("trusted")),
                        _count_batches, "bucket long, raw long, trusted long")
     totals = counts.groupBy("bucket").agg(F.sum("raw").alias("raw"), F.sum("trusted").alias("trusted"))

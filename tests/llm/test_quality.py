@@ -6,6 +6,9 @@ import os
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
+
 from sitescore.llm import quality_classifier, quality_rules
 from sitescore.llm.text import documents, filter_texts
 
@@ -36,6 +39,14 @@ def test_counts_match_a_plain_count(spark, odd_documents, odd_rows, small):
             assert row["base_failed"] == failed and not (failed and row["kept"])
 
 
+def test_all_trusted_texts_are_counted(spark):
+    texts = [f"w{number % 500}" for number in range(25_000)]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    used = np.unique(quality_rules._buckets(pa.array(texts))[0])
+    # With every text trusted, no n-gram is likelier in trusted texts than another.
+    assert np.ptp(quality_rules.log_ratios(frame, frame)[used]) < 0.01
+
+
 def test_rules_without_documents_or_trusted_texts(odd_documents, no_documents):
     assert quality_rules.judge_documents(no_documents, no_documents).count() == 0
     untrusted = quality_rules.judge_documents(odd_documents, no_documents).collect()
