@@ -1,8 +1,9 @@
 """Near-duplicate texts: ProbMinHash signatures, banding, exact verification, components.
 
-A text is a weighted set of runs of five words. Every run sends arrivals, a Poisson process
-whose rate is the run's weight, to random registers; a register keeps the run that arrived
-first. Two texts agree in a register with the probability Jaccard similarity of their sets. A
+A text is a set of runs of five words. Every run sends arrivals, a Poisson process whose rate is
+the run's weight, to random registers; a register keeps the run that arrived first. All runs weigh
+the same, however often a text repeats them, since that is how similarity is defined: two texts
+agree in a register with the probability Jaccard similarity of their sets. A
 run whose next arrival is later than every register's first one can change nothing and stops.
 
 Registers are grouped into bands. Texts that agree in a whole band share a bucket; each bucket
@@ -27,15 +28,14 @@ BAND_ROWS = 5
 
 
 def weighted_shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct shingle hashes of each text, the text each is from, and their weights."""
+    """Distinct shingle hashes of each text, the text each is from, and their weights, all equal."""
     words, offsets = word_hashes(*utf8(texts))
     hashes, owner = window_hashes(words, offsets, SHINGLE_WORDS)
     order = np.lexsort((hashes, owner))
     hashes, owner = hashes[order], owner[order]
     first = np.flatnonzero(np.append(True, (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1]))
                            [:len(hashes)])
-    times = np.diff(np.append(first, len(hashes)))
-    return hashes[first], owner[first], 1 + np.log(times)
+    return hashes[first], owner[first], np.ones(len(first))
 
 
 def signatures(hashes: np.ndarray, owner: np.ndarray, weights: np.ndarray, texts: int,

@@ -67,6 +67,13 @@ def test_registers_agree_as_often_as_the_sets_are_alike():
     assert abs(np.mean(first == second) - len(sets[0] & sets[1]) / len(sets[0] | sets[1])) < 0.04
 
 
+def test_repeats_in_one_text_do_not_part_equal_sets():
+    own = [words(1, seed) + str(seed) for seed in range(400)]
+    texts = pa.array([" ".join(own), " ".join(own + own[100:200] * 100)])
+    first, second = near_duplicates.signatures(*near_duplicates.weighted_shingles(texts), 2, 4000)
+    assert np.mean(first == second) > 0.95
+
+
 def brute_force_classes(texts: dict[int, str]) -> dict[int, int]:
     """Smallest linked id by comparing all pairs that share a run of words."""
     sets, holders = {}, defaultdict(set)
