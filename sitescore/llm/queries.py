@@ -12,8 +12,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitescore.llm import (fingerprints, html_text, licences, near_duplicates, packing,
-                           quality_classifier, quality_rules, rank_queue_bpe, secrets, token_files)
+from sitescore.llm import (fingerprints, html_text, licences, near_duplicates, packing, phrases,
+                           quality_classifier, quality_rules, rank_queue_bpe, secrets, sharding,
+                           token_files)
 from sitescore.llm.text import documents
 from sitescore.session import scratch_path
 
@@ -84,3 +85,15 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def document_licences(spark: SparkSession, folder: str) -> DataFrame:
     """Licences named in every document."""
     return licences.scan_licences(documents(spark, folder))
+
+
+def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Shard of every document and its place there; shards are ranges of ids, nearly equal in bytes."""
+    dealt = sharding.balance(sharding.text_sizes(documents(spark, folder)), "doc_id", "size", "text_crc32")
+    return dealt.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                        F.lit(None).cast("int").alias("grown_shard"))
+
+
+def common_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The best-scored phrases of every language."""
+    return phrases.mine_phrases(documents(spark, folder))

@@ -76,26 +76,35 @@ SPACE = np.zeros(256, bool)
 SPACE[[32, *range(9, 14)]] = True
 
 
+def word_bounds(data: np.ndarray, offsets: np.ndarray, blank: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word of each text begins and ends; ``blank`` tells which bytes part words."""
+    gap = blank[data]
+    edge = np.ones(len(data) + 1, bool)
+    edge[1:-1] = gap[:-1]
+    edge[offsets] = True
+    starts = np.flatnonzero(edge[:-1] & ~gap)
+    edge[1:-1] = gap[1:]
+    edge[offsets] = True
+    return starts, np.flatnonzero(edge[1:] & ~gap) + 1
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hashes of spans: polynomials over their bytes, taken from one running sum."""
+    up, down = _powers(1 << max(21, int(len(data)).bit_length()))
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[:len(data)], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * down[starts])
+
+
 def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hash every word (run of bytes other than blanks, tabs and line ends) of every text.
 
-    Returns the 64-bit hashes in text order and the offsets of each text's words. A word's
-    hash is a polynomial over its bytes, taken from one running sum over all texts.
+    Returns the 64-bit hashes in text order and the offsets of each text's words.
     """
     if not len(data):
         return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
-    blank = SPACE[data]
-    edge = np.ones(len(data) + 1, bool)
-    edge[1:-1] = blank[:-1]
-    edge[offsets] = True
-    starts = np.flatnonzero(edge[:-1] & ~blank)
-    edge[1:-1] = blank[1:]
-    edge[offsets] = True
-    ends = np.flatnonzero(edge[1:] & ~blank) + 1
-    up, down = _powers(1 << max(22, int(len(data)).bit_length()))
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[:len(data)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * down[starts]), np.searchsorted(starts, offsets)
+    starts, ends = word_bounds(data, offsets)
+    return span_hashes(data, starts, ends), np.searchsorted(starts, offsets)
 
 
 def window_hashes(words: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
