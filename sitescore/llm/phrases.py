@@ -1,9 +1,9 @@
 """Phrases whose words keep company more often than their parts would suggest.
 
-A phrase can be frequent only if its parts are. Words are counted first. Then runs of two and three
-words whose parts may be frequent are counted by hash, and only hashes that reach the limit stay.
-What passes is kept in filters of fixed size, which let some infrequent runs through but lose no
-frequent one. Runs of up to four words whose parts all pass are the candidates.
+A phrase can be frequent only if its parts are. Words are counted first. Then longer and longer runs
+of words whose parts may be frequent are counted by hash, and only hashes that reach the limit stay.
+They are kept in filters of fixed size, which let some infrequent runs through but lose no frequent
+one. Runs that pass are the candidates.
 
 Candidates are laid out as double-array tries, each of bounded size. A trie is broadcast, and the
 states of all positions of a chunk of text advance together, one byte of a word's number at a time;
@@ -66,9 +66,13 @@ class Words:
             total = mix(total * BASE + self.hashes[first + step])
         return first, total
 
-    def phrase(self, first: int, size: int) -> str:
-        return b" ".join(self.data[self.starts[i]:self.ends[i]].tobytes()
-                         for i in range(first, first + size)).decode("utf-8", "replace")
+    def texts(self, places: np.ndarray) -> pa.Array:
+        """Some words as text."""
+        lengths = self.ends[places] - self.starts[places]
+        offsets = np.concatenate([[0], np.cumsum(lengths)])
+        source = np.repeat(self.starts[places] - offsets[:-1], lengths) + np.arange(offsets[-1])
+        return pa.StringArray.from_buffers(len(places), pa.py_buffer(offsets.astype(np.int32)),
+                                           pa.py_buffer(self.data[source]))
 
 
 def _language_hashes(languages: list[str]) -> np.ndarray:
@@ -96,15 +100,42 @@ def _language_chunks(batches):
         yield _words(texts, rows.column("lang").to_pylist()), rows.column("lang").to_pylist()
 
 
+class _Counter:
+    """Adds up counts by hash over several chunks, with what else belongs to a hash."""
+
+    def __init__(self, *names: str):
+        self.names, self.held, self.size = names, [], 0
+
+    def add(self, hashes: np.ndarray, others=lambda first: []) -> bool:
+        """Add occurrences; says whether there are enough to be passed on.
+
+        ``others`` gives the other columns of those at the given places.
+        """
+        found, first, counts = np.unique(hashes, return_index=True, return_counts=True)
+        self.held.append((found, counts, others(first)))
+        self.size += len(found)
+        return self.size > HELD
+
+    def batch(self) -> pa.RecordBatch:
+        hashes = np.concatenate([np.zeros(0, np.uint64), *(part[0] for part in self.held)])
+        counts = np.concatenate([np.zeros(0, np.int64), *(part[1] for part in self.held)])
+        found, first, place = np.unique(hashes, return_index=True, return_inverse=True)
+        others = [pa.concat_arrays(part).take(pa.array(first)) for part in zip(*(part[2] for part in self.held))]
+        self.held, self.size = [], 0
+        number = np.bincount(place, weights=counts, minlength=len(found)).astype(np.int64)
+        return pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(number), *others],
+                                          ["hash", "number", *self.names])
+
+
 def _count_words(batches):
-    """Distinct words of each chunk with their language and number of occurrences."""
+    """Distinct words with their language and number of occurrences."""
+    counter = _Counter("lang", "phrase")
     for words, languages in _language_chunks(batches):
-        _, first, counts = np.unique(words.hashes, return_index=True, return_counts=True)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([languages[i] for i in words.owner[first]], pa.string()),
-             pa.array([words.phrase(i, 1) for i in first], pa.string()),
-             pa.array(words.hashes[first].view(np.int64)), pa.array(counts)],
-            ["lang", "phrase", "hash", "number"])
+        names = pa.array(languages, pa.string())
+        if counter.add(words.hashes, lambda first: [names.take(pa.array(words.owner[first])), words.texts(first)]):
+            yield counter.batch()
+    if counter.held:
+        yield counter.batch()
 
 
 def _passes(known: np.ndarray, hashes: np.ndarray) -> np.ndarray:
@@ -124,20 +155,12 @@ def _safe_runs(words: Words, size: int, known: np.ndarray) -> tuple[np.ndarray,
 
 
 def _count_runs(batches, size: int, known: np.ndarray):
-    held: list[np.ndarray] = []
-
-    def counted():
-        hashes, counts = np.unique(np.concatenate(held), return_counts=True)
-        held.clear()
-        return pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(counts)],
-                                          ["hash", "number"])
-
+    counter = _Counter()
     for words, _ in _language_chunks(batches):
-        held.append(_safe_runs(words, size, known)[1])
-        if sum(map(len, held)) > HELD:
-            yield counted()
-    if held:
-        yield counted()
+        if counter.add(_safe_runs(words, size, known)[1]):
+            yield counter.batch()
+    if counter.held:
+        yield counter.batch()
 
 
 def _filter_of(hashes: DataFrame) -> np.ndarray:
@@ -151,24 +174,26 @@ def _filter_of(hashes: DataFrame) -> np.ndarray:
     return bits.view(np.uint8)
 
 
-def _name_runs(batches, filters: dict[int, np.ndarray], longest: int):
-    """Candidates with their language; each at most once while a task remembers it."""
-    seen = np.zeros(0, np.uint64)
-    for words, languages in _language_chunks(batches):
-        names, phrases = [], []
+def _find_runs(batches, filters: dict[int, np.ndarray]):
+    """Candidates as the hashes of their words; each once for every few chunks."""
+    longest = max(filters)
+    counter = _Counter(*_places(longest))
+    for words, _ in _language_chunks(batches):
         for size in range(2, longest + 1):
             first, hashes = _safe_runs(words, size, filters[size - 1])
-            if size in filters:
-                passing = _passes(filters[size], hashes)
-                first, hashes = first[passing], hashes[passing]
-            hashes, place = np.unique(hashes, return_index=True)
-            new = ~np.isin(hashes, seen, assume_unique=True)
-            seen = np.union1d(seen if len(seen) < HELD else seen[:0], hashes[new])
-            for i in first[place[new]]:
-                names.append(languages[words.owner[i]])
-                phrases.append(words.phrase(i, size))
-        yield pa.RecordBatch.from_arrays([pa.array(names, pa.string()), pa.array(phrases, pa.string())],
-                                         ["lang", "phrase"])
+            passing = _passes(filters[size], hashes)
+            first, hashes = first[passing], hashes[passing]
+            counter.add(hashes, lambda at: [
+                pa.array(words.hashes[first[at] + step].view(np.int64) if step < size
+                         else np.zeros(len(at), np.int64)) for step in range(longest)])
+        if counter.size > HELD:
+            yield counter.batch()
+    if counter.held:
+        yield counter.batch()
+
+
+def _places(longest: int) -> list[str]:
+    return [f"word_{place}" for place in range(1, longest + 1)]
 
 
 @dataclass
@@ -182,6 +207,7 @@ class Trie:
     base: np.ndarray
     check: np.ndarray
     phrase: np.ndarray      # phrase that ends in a state, or -1
+    hashes: np.ndarray      # of each phrase
 
     def numbers(self, hashes: np.ndarray) -> np.ndarray:
         """Each word's number, or -1 if no phrase has it."""
@@ -194,7 +220,7 @@ class Trie:
         numbers = self.numbers(words.hashes)
         at = np.flatnonzero(numbers >= 0)
         state = np.zeros(len(at), np.int32)
-        counts = np.zeros(self.phrase.max(initial=-1) + 1, np.int64)
+        counts = np.zeros(len(self.hashes), np.int64)
         for step in range(longest):
             going = words.follow[at] >= step
             at, state = at[going], state[going]
@@ -210,21 +236,19 @@ class Trie:
         return counts
 
 
-def build_trie(phrases: list[str], languages: list[str]) -> Trie:
-    """Lay out phrases, given as words with blanks between."""
-    words = _words(pa.array(phrases, pa.large_string()), languages)
-    vocabulary = np.unique(words.hashes)
+def build_trie(words: np.ndarray, hashes: np.ndarray) -> Trie:
+    """Lay out phrases. ``words`` has a row for each, the hashes of its words and then zeros."""
+    vocabulary = np.unique(words[words != 0])
     width = max(1, -(-int(len(vocabulary) - 1).bit_length() // 8))
-    numbers = np.searchsorted(vocabulary, words.hashes)
-    begin = np.searchsorted(words.owner, np.arange(len(phrases)))
-    lengths = np.bincount(words.owner, minlength=len(phrases))
+    numbers = np.searchsorted(vocabulary, words)
+    lengths = (words != 0).sum(axis=1)
     # Give every distinct beginning a node; edges are (node, byte) -> node.
-    node = np.zeros(len(phrases), np.int64)
+    node = np.zeros(len(words), np.int64)
     parents, symbols, nodes = [], [], 1
     for step in range(int(lengths.max(initial=0))):
         on = np.flatnonzero(lengths > step)
         for shift in range(8 * (width - 1), -1, -8):
-            edge = node[on] * 256 + ((numbers[begin[on] + step] >> shift) & 255)
+            edge = node[on] * 256 + ((numbers[on, step] >> shift) & 255)
             edges, place = np.unique(edge, return_inverse=True)
             parents.append(edges >> 8)
             symbols.append(edges & 255)
@@ -234,10 +258,10 @@ def build_trie(phrases: list[str], languages: list[str]) -> Trie:
     base, slots = _place(parent, symbol, nodes)
     # Node 0 is the root, in slot 0; node n + 1 is where edge n leads.
     slot = np.concatenate([[0], base[parent] ^ symbol])
-    trie = Trie(vocabulary, width, *(np.full(slots, -1, np.int32) for _ in range(3)))
+    trie = Trie(vocabulary, width, *(np.full(slots, -1, np.int32) for _ in range(3)), hashes)
     trie.base[slot] = base
     trie.check[slot[1:]] = slot[parent]
-    trie.phrase[slot[node]] = np.arange(len(phrases))
+    trie.phrase[slot[node]] = np.arange(len(words))
     return trie
 
 
@@ -276,28 +300,23 @@ def _count_phrases(batches, trie: Trie, longest: int):
     for words, _ in _language_chunks(batches):
         counts = counts + trie.count(words, longest)
     found = np.flatnonzero(counts)
-    yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(np.atleast_1d(counts)[found])],
-                                     ["place", "number"])
+    yield pa.RecordBatch.from_arrays([pa.array(trie.hashes[found].view(np.int64)),
+                                      pa.array(np.atleast_1d(counts)[found])], ["hash", "number"])
 
 
 def _counted(texts: DataFrame, candidates: DataFrame, longest: int) -> DataFrame:
-    """Exact number of occurrences of every candidate: ``lang``, ``phrase``, ``number``."""
-    spark = texts.sparkSession
+    """Exact number of occurrences of every candidate: ``hash``, ``number``."""
     tries = max(1, -(-candidates.count() // TRIE_PHRASES))
-    dealt = candidates.withColumn("trie", F.pmod(F.xxhash64("lang", "phrase"), F.lit(tries)))
+    dealt = candidates.withColumn("trie", F.pmod(F.xxhash64("hash"), F.lit(tries)))
     parts = []
     for number in range(tries):
-        own = dealt.where(F.col("trie") == number).select("lang", "phrase").toArrow().sort_by(
-            [("lang", "ascending"), ("phrase", "ascending")])
-        if not own.num_rows:
-            continue
-        trie = build_trie(own.column("phrase").to_pylist(), own.column("lang").to_pylist())
-        counts = (map_arrow(texts, _count_phrases, "place long, number long", trie=trie, longest=longest)
-                  .groupBy("place").agg(F.sum("number").alias("number")))
-        names = spark.createDataFrame(own.append_column("place", pa.array(np.arange(own.num_rows))))
-        parts.append(cut_lineage(names.join(counts, "place").select("lang", "phrase", "number"),
-                                 spark, "phrase-counts"))
-    return reduce(DataFrame.unionByName, parts) if parts else candidates.withColumn("number", F.lit(0).cast("long"))
+        own = dealt.where(F.col("trie") == number).toArrow()
+        words = np.stack([own.column(name).to_numpy() for name in _places(longest)], axis=1)
+        trie = build_trie(words.view(np.uint64), own.column("hash").to_numpy().view(np.uint64))
+        counts = map_arrow(texts, _count_phrases, "hash long, number long", trie=trie, longest=longest)
+        parts.append(cut_lineage(counts.groupBy("hash").agg(F.sum("number").alias("number")),
+                                 texts.sparkSession, "phrase-counts"))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def count_phrases(documents: DataFrame, least: int = LEAST, longest: int = WORDS
@@ -310,18 +329,26 @@ def count_phrases(documents: DataFrame, least: int = LEAST, longest: int = WORDS
     spark = documents.sparkSession
     texts = documents.select("text", F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"))
     words = cut_lineage(
-        map_arrow(texts, _count_words, "lang string, phrase string, hash long, number long")
+        map_arrow(texts, _count_words, "hash long, number long, lang string, phrase string")
         .groupBy("lang", "phrase", "hash").agg(F.sum("number").alias("number")), spark, "words")
     sizes = words.groupBy("lang").agg(F.sum("number").alias("n"))
     words = words.where(F.col("number") >= least)
     filters = {1: _filter_of(words)}
-    for size in range(2, longest):
+    for size in range(2, longest + 1):
         runs = (map_arrow(texts, _count_runs, "hash long, number long", size=size, known=filters[size - 1])
                 .groupBy("hash").agg(F.sum("number").alias("number")).where(F.col("number") >= least))
         filters[size] = _filter_of(runs)
-    candidates = cut_lineage(map_arrow(texts, _name_runs, "lang string, phrase string",
-                                       filters=filters, longest=longest).distinct(), spark, "candidates")
-    frequent = _counted(texts, candidates, longest).where(F.col("number") >= least)
+    places = _places(longest)
+    candidates = map_arrow(texts, _find_runs, "hash long, number long, " + ", ".join(
+        f"{name} long" for name in places), filters=filters)
+    candidates = cut_lineage(candidates.select("hash", *places).dropDuplicates(["hash"]), spark, "candidates")
+    frequent = _counted(texts, candidates, longest).where(F.col("number") >= least).join(candidates, "hash")
+    for place in places:
+        names = words.select(F.col("hash").alias(place), F.col("phrase").alias(f"{place}_text"),
+                             F.col("lang").alias(f"{place}_lang"))
+        frequent = frequent.join(names, place, "left")
+    frequent = frequent.select(F.col("word_1_lang").alias("lang"), F.concat_ws(
+        " ", *(f"{place}_text" for place in places)).alias("phrase"), "number")
     return words.select("lang", "phrase", "number").unionByName(frequent), sizes
 
 

@@ -73,7 +73,11 @@ def test_trie_counts_overlapping_phrases():
     texts = [" ".join(draw.choices(words, k=5000)) + " w1 w1 w1 w1"]
     known = {tuple(draw.choices(words, k=draw.randint(2, 4))) for _ in range(20_000)}
     names = sorted(" ".join(phrase) for phrase in known | {("w1", "w1"), ("w1", "w1", "w1")})
-    trie = phrases.build_trie(names, ["en"] * len(names))
+    hashed = phrases._words(pa.array(names), ["en"] * len(names))
+    numbers = np.zeros((len(names), 4), np.uint64)
+    begin = np.searchsorted(hashed.owner, hashed.owner)
+    numbers[hashed.owner, np.arange(len(begin)) - begin] = hashed.hashes
+    trie = phrases.build_trie(numbers, np.arange(len(names), dtype=np.uint64))
     found = trie.count(phrases._words(pa.array(texts), ["en"]), 4)
     runs = Counter()
     for size in range(2, 5):
