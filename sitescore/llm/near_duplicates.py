@@ -1,14 +1,16 @@
-"""Near-duplicate texts: ProbMinHash signatures, banding, exact verification, components.
+"""Near-duplicate texts: ProbMinHash signatures, banding, exact verification, connected components.
 
 A text is a set of runs of five words. Every run sends arrivals, a Poisson process whose rate is
-the run's weight, to random registers; a register keeps the run that arrived first. All runs weigh
-the same, however often a text repeats them, since that is how similarity is defined: two texts
-agree in a register with the probability Jaccard similarity of their sets. A
-run whose next arrival is later than every register's first one can change nothing and stops.
-
-Registers are grouped into bands. Texts that agree in a whole band share a bucket; each bucket
-picks leaders and only pairs with a leader are verified, on all runs of both texts. Linked
-texts, and what links to them, form a class, within which nothing more is compared.
+the run's weight, to random registers; a register keeps the run that arrived first. A run whose next
+arrival is later than every register's first one can change nothing and stops. Runs that are common
+in the corpus weigh half: two texts agree in a register with the probability that their weighted sets
+have in common. Half is enough to part texts that share a passage, and little enough that texts of the
+wanted similarity still meet.
+
+Registers are grouped into bands. Texts that agree in a whole band share a bucket; each bucket has a
+leader with which all others are compared, on all runs of both texts. Linked texts, and what links to
+them, form a class, within which nothing more is compared. Texts in buckets with several classes are
+dealt anew by further registers and get new leaders, until no such bucket is left.
 """
 
 from __future__ import annotations
@@ -25,17 +27,46 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS = 25
 BAND_ROWS = 5
+#: Further registers by which open buckets are dealt in each round, and in how many ways at once.
+#: The last entry is repeated.
+ROUNDS = ((2, 4), (2, 2), (4, 1))
 
+#: Occurrences of all runs are counted in so many cells.
+CELL_BITS = 18
+#: A run is common if its cell holds so many times the mean, and so many occurrences at least.
+COMMON_SHARE, COMMON_LEAST = 2, 50
+COMMON_WEIGHT = 0.5
 
-def weighted_shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct shingle hashes of each text, the text each is from, and their weights, all equal."""
+
+def _count_batches(batches):
+    counts = np.zeros(1 << CELL_BITS, np.int64)
+    for _, texts in chunks(batches):
+        hashes, _ = window_hashes(*word_hashes(*utf8(texts)), SHINGLE_WORDS)
+        counts += np.bincount((hashes >> np.uint64(64 - CELL_BITS)).astype(np.int64), minlength=len(counts))
+    cells = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(cells.astype(np.int32)), pa.array(counts[cells])], ["cell", "number"])
+
+
+def common_cells(documents: DataFrame) -> np.ndarray:
+    """Which cells hold common runs of words, from the counts of the whole corpus."""
+    counts = (map_arrow(documents.select("text"), _count_batches, "cell int, number long")
+              .groupBy("cell").agg(F.sum("number").alias("number")).toArrow())
+    cells = np.zeros(1 << CELL_BITS, np.int64)
+    cells[counts.column("cell").to_numpy()] = counts.column("number").to_numpy()
+    return cells > max(COMMON_SHARE * cells.mean(), COMMON_LEAST)
+
+
+def weighted_shingles(texts: pa.Array, common: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct shingle hashes of each text, the text each is from, and their weights."""
     words, offsets = word_hashes(*utf8(texts))
     hashes, owner = window_hashes(words, offsets, SHINGLE_WORDS)
     order = np.lexsort((hashes, owner))
     hashes, owner = hashes[order], owner[order]
     first = np.flatnonzero(np.append(True, (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1]))
                            [:len(hashes)])
-    return hashes[first], owner[first], np.ones(len(first))
+    hashes = hashes[first]
+    cells = (hashes >> np.uint64(64 - CELL_BITS)).astype(np.int64)
+    return hashes, owner[first], np.where(common[cells], COMMON_WEIGHT, 1.0)
 
 
 def signatures(hashes: np.ndarray, owner: np.ndarray, weights: np.ndarray, texts: int,
@@ -65,7 +96,7 @@ def signatures(hashes: np.ndarray, owner: np.ndarray, weights: np.ndarray, texts
     return winner.reshape(texts, registers)
 
 
-def _sign_batches(batches, bands: int, rows_each: int):
+def _sign_batches(batches, bands: int, rows_each: int, common: np.ndarray):
     seen: set[int] = set()
     for rows, texts in chunks(batches):
         # A text that this task has signed before isn't signed again.
@@ -76,117 +107,85 @@ def _sign_batches(batches, bands: int, rows_each: int):
         rows, texts = rows.filter(pa.array(fresh)), texts.filter(pa.array(fresh))
         if not len(texts):
             continue
-        hashes, owner, weights = weighted_shingles(texts)
+        hashes, owner, weights = weighted_shingles(texts, common)
         found = signatures(hashes, owner, weights, len(texts), bands * rows_each)
         keys = np.zeros((len(texts), bands), np.uint64)
         for row in range(rows_each):
             keys = mix(keys * BASE + found[:, row::rows_each])
         keys += np.arange(bands, dtype=np.uint64)
         ends = np.cumsum(np.bincount(owner, minlength=len(texts)))[:-1]
-        short = np.split((hashes >> np.uint64(32)).astype("<u4"), ends)
+        short = pa.array((hashes >> np.uint64(32)).astype(np.uint32).view(np.int32))
+        ends = np.concatenate([[0], ends, [len(hashes)]]).astype(np.int32)
         yield pa.RecordBatch.from_arrays(
             [rows.column("text_id"),
              pa.FixedSizeListArray.from_arrays(pa.array(keys.view(np.int64).ravel()), bands)
              .cast(pa.list_(pa.int64())),
-             pa.array([x.tobytes() for x in short], pa.binary())], ["text_id", "keys", "shingles"])
-
-
-def _similar_batches(batches, similarity: float):
-    """Exact Jaccard similarity of both texts' shingles, each hashed to 32 bits."""
-    for batch in batches:
-        near = []
-        for left, right in zip(batch.column("left_set"), batch.column("right_set")):
-            left, right = (np.frombuffer(x.as_buffer(), "<u4") for x in (left, right))
-            if min(len(left), len(right)) < similarity * max(len(left), len(right)):
-                near.append(False)
-                continue
-            both = np.sort(np.concatenate([left, right]), kind="stable")
-            shared = int((both[1:] == both[:-1]).sum())
-            near.append(shared >= similarity * (len(both) - shared))
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("low"), batch.column("high"), pa.array(near)], ["low", "high", "near"])
+             pa.array([x.tobytes() for x in found.astype(np.uint8)], pa.binary()),
+             pa.ListArray.from_arrays(pa.array(ends), short)], ["text_id", "keys", "marks", "shingles"])
 
 
 def _verify(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Exact Jaccard similarity of both texts' shingles, each hashed to 32 bits."""
     left = sets.select(F.col("text_id").alias("low"), F.col("shingles").alias("left_set"))
     right = sets.select(F.col("text_id").alias("high"), F.col("shingles").alias("right_set"))
-    return map_arrow(pairs.join(left, "low").join(right, "high")
-                     .select("low", "high", "left_set", "right_set"), _similar_batches,
-                     "low long, high long, near boolean", similarity=similarity)
+    small, large = (pick(F.size("left_set"), F.size("right_set")) for pick in (F.least, F.greatest))
+    shared = F.size(F.array_intersect("left_set", "right_set"))
+    near = (small >= similarity * large) & (shared >= similarity * (small + large - shared))
+    return pairs.join(left, "low").join(right, "high").select("low", "high", near.alias("near"))
 
 
-def _shingle_rows(batches):
-    for batch in batches:
-        sets = [np.frombuffer(x.as_buffer(), "<u4") for x in batch.column("shingles")]
-        owner = np.repeat(batch.column("text_id").to_numpy(), [len(x) for x in sets])
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(owner), pa.array(np.concatenate(sets).astype(np.int64))], ["text_id", "shingle"])
+def _deal(members: DataFrame, signed: DataFrame, turn: int) -> DataFrame:
+    """Split buckets by further registers, in several ways at once."""
+    registers, ways = ROUNDS[min(turn, len(ROUNDS)) - 1]
+    marks = signed.select("text_id", "marks").dropDuplicates(["text_id"])
+    draw = np.random.default_rng(turn)
+    places = [draw.choice(BANDS * BAND_ROWS, registers, replace=False).tolist() for _ in range(ways)]
+    buckets = F.array(*(F.xxhash64("bucket", F.lit(way), *(F.substring("marks", place + 1, 1) for place in own))
+                        for way, own in enumerate(places)))
+    return members.join(marks, "text_id").select("text_id", F.explode(buckets).alias("bucket"))
 
 
-def _shared_shingles(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """How many shingles each text has (``total``), and how many that another member has too."""
-    own = sets.join(members.select("text_id").distinct(), "text_id", "left_semi")
-    rows = map_arrow(own, _shingle_rows, "text_id long, shingle long")
-    common = rows.groupBy("shingle").agg(F.count("*").alias("texts")).where("texts > 1")
-    shared = rows.join(common, "shingle").groupBy("text_id").agg(F.count("*").alias("shared"))
-    return (own.select("text_id", (F.length("shingles") / 4).alias("total"))
-            .join(shared, "text_id", "left").na.fill(0, ["shared"]))
+def _open(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """Members of buckets that have more than one class."""
+    rows = (members.join(classes, "text_id", "left")
+            .select("bucket", "text_id", F.coalesce("class_id", "text_id").alias("class_id")))
+    mixed = (rows.groupBy("bucket").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high"))
+             .where("low != high"))
+    return rows.join(mixed, "bucket", "left_semi")
 
 
 def classes_of_buckets(signed: DataFrame, spark: SparkSession, similarity: float) -> DataFrame:
     """``text_id`` and ``class_id`` (the smallest text id) of all texts that are near another.
 
-    Members of a bucket are compared in three rounds, always with members that aren't in their
-    class yet; a bucket whose members are all in one class is done.
-
-    1. One member leads, and is compared with all others. This settles most buckets.
-    2. The member leads that has the most shingles in common with others: the original, if the
-       bucket is a family of copies.
-    3. All members outside the bucket's largest class lead.
-
-    So every pair is either compared, or known to be in one class, or can't be similar enough: of
-    two texts at most the shingles can be common that each shares with any other open member.
+    In each round every bucket's leader is compared with the members that aren't in its class, so the
+    number of comparisons is that of members. The leader then leaves the bucket. In every other round
+    it is the text that shares most buckets with others: of a family of copies, that is the original or
+    near it. In between it is drawn at random, for copies that are near some others only.
     """
-    keys = signed.select("text_id", F.explode("keys").alias("bucket"))
-    several = (keys.groupBy("bucket").agg(F.min("text_id").alias("low"), F.max("text_id").alias("high"))
-               .where("low != high"))
-    members = cut_lineage(keys.join(several.select("bucket"), "bucket").distinct()
-                          .withColumn("class_id", F.col("text_id")), spark, "buckets")
-    sets = cut_lineage(signed.select("text_id", "shingles")
-                       .join(members.select("text_id").distinct(), "text_id", "left_semi")
-                       .dropDuplicates(["text_id"]), spark, "sets")
-    draw = F.struct(F.xxhash64("bucket", "text_id"), "text_id")
-    leaders = (members.groupBy("bucket").agg(F.min(draw)["text_id"].alias("leader")))
-    pairs = _pairs(members.join(leaders, "bucket").where("text_id != leader"))
-    tested = cut_lineage(_verify(pairs, sets, similarity), spark, "verified")
-    classes = components(tested.where("near"), spark)
-
-    # Leaders have met everyone in their bucket and leave it.
-    members = _open(members.join(leaders, "bucket").where("text_id != leader"), classes)
-    members = cut_lineage(members.join(_shared_shingles(members, sets), "text_id"), spark, "members")
-    if members.isEmpty():
-        return classes
-    leaders = members.groupBy("bucket").agg(F.max(F.struct("shared", "text_id"))["text_id"].alias("leader"))
-    pairs = _pairs(members.join(leaders, "bucket").where("text_id != leader")).join(
-        tested, ["low", "high"], "left_anti")
-    new = cut_lineage(_verify(pairs, sets, similarity), spark, "verified")
-    classes = _joined(classes, new, spark)
-
-    members = cut_lineage(_open(members.join(leaders, "bucket").where("text_id != leader"), classes),
-                          spark, "members")
-    if members.isEmpty():
-        return classes
-    largest = (members.groupBy("bucket", "class_id").agg(F.count("*").alias("size")).groupBy("bucket")
-               .agg(F.max(F.struct("size", "class_id"))["class_id"].alias("largest")))
-    outside = members.join(largest, "bucket").where("class_id != largest").select(
-        "bucket", F.col("text_id").alias("leader"), F.col("class_id").alias("leader_class"),
-        F.col("total").alias("leader_total"), F.col("shared").alias("leader_shared"))
-    common = F.least("shared", "leader_shared")
-    pairs = _pairs(members.join(outside, (members["bucket"] == outside["bucket"])
-                                & (F.col("class_id") != F.col("leader_class"))
-                                & (common >= similarity * (F.col("total") + F.col("leader_total") - common))))
-    pairs = pairs.join(tested.unionByName(new), ["low", "high"], "left_anti")
-    return _joined(classes, cut_lineage(_verify(pairs, sets, similarity), spark, "verified"), spark)
+    members = signed.select("text_id", F.explode("keys").alias("bucket")).distinct()
+    classes = spark.createDataFrame([], "text_id long, class_id long")
+    links = spark.createDataFrame([], "low long, high long, near boolean")
+    sets, turn = None, 0
+    while True:
+        members = cut_lineage(_open(members, classes), spark, "members")
+        if members.isEmpty():
+            return classes
+        if sets is None:
+            sizes = members.groupBy("bucket").agg(F.count("*").alias("size"))
+            shared = members.join(sizes, "bucket").groupBy("text_id").agg(F.sum("size").alias("shared"))
+            sets = cut_lineage(signed.select("text_id", "shingles", "marks").dropDuplicates(["text_id"])
+                               .join(shared, "text_id"), spark, "sets")
+        rank = F.xxhash64("bucket", "text_id") if turn % 2 else -F.col("shared")
+        leaders = members.join(sets.select("text_id", "shared"), "text_id").groupBy("bucket").agg(
+            F.min(F.struct(rank.alias("rank"), "text_id", "class_id")).alias("first"))
+        led = members.join(leaders.select("bucket", F.col("first.text_id").alias("leader"),
+                                          F.col("first.class_id").alias("leader_class")), "bucket")
+        pairs = _pairs(led.where("class_id != leader_class")).join(links, ["low", "high"], "left_anti")
+        tested = cut_lineage(_verify(pairs, sets, similarity), spark, "verified")
+        links = links.unionByName(tested)
+        classes = _joined(classes, tested, spark)
+        turn += 1
+        members = _deal(_open(led.where("text_id != leader").select("bucket", "text_id"), classes), sets, turn)
 
 
 def _pairs(rows: DataFrame) -> DataFrame:
@@ -194,15 +193,6 @@ def _pairs(rows: DataFrame) -> DataFrame:
                        F.greatest("leader", "text_id").alias("high")).distinct()
 
 
-def _open(members: DataFrame, classes: DataFrame) -> DataFrame:
-    """Members, with their present class, of buckets that have more than one class."""
-    rows = (members.drop("class_id", "leader").join(classes, "text_id", "left")
-            .withColumn("class_id", F.coalesce("class_id", "text_id")))
-    mixed = (rows.groupBy("bucket").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high"))
-             .where("low != high"))
-    return rows.join(mixed, "bucket", "left_semi")
-
-
 def _joined(classes: DataFrame, verified: DataFrame, spark: SparkSession) -> DataFrame:
     """Classes after more links between texts have been found."""
     new = verified.where("near").select("low", "high")
@@ -255,10 +245,12 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY)
     spark = documents.sparkSession
     # Equal texts are one from here on: its id is a hash of the text.
     rows = documents.select(F.col("doc_id").cast("long"), _text_hash().alias("text_hash"))
+    common = common_cells(documents)
     signed = cut_lineage(
         map_arrow(documents.select(_text_hash().alias("text_id"), "text"), _sign_batches,
-                  "text_id long, keys array<long>, shingles binary", bands=BANDS, rows_each=BAND_ROWS)
-        .where("length(shingles) > 0"), spark, "signatures")
+                  "text_id long, keys array<long>, marks binary, shingles array<int>", bands=BANDS,
+                  rows_each=BAND_ROWS, common=common)
+        .where("size(shingles) > 0"), spark, "signatures")
     classes = classes_of_buckets(signed, spark, similarity)
     named = (rows.groupBy("text_hash").agg(F.min("doc_id").alias("first"))
              .join(classes.withColumnRenamed("text_id", "text_hash"), "text_hash", "left")

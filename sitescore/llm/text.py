@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sitescore.session import ship_package
 
 #: Text bytes handled at once; bounds a task's memory whatever the Arrow batch holds.
-CHUNK_BYTES = 1 << 21
+CHUNK_BYTES = 1 << 20
 
 BASE = np.uint64(0x9E3779B97F4A7C15)
 INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
@@ -90,7 +90,7 @@ def word_bounds(data: np.ndarray, offsets: np.ndarray, blank: np.ndarray = SPACE
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """64-bit hashes of spans: polynomials over their bytes, taken from one running sum."""
-    up, down = _powers(1 << max(21, int(len(data)).bit_length()))
+    up, down = _powers(1 << max(20, int(len(data)).bit_length()))
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[:len(data)], out=sums[1:])
     return mix((sums[ends] - sums[starts]) * down[starts])

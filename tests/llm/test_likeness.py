@@ -57,20 +57,37 @@ def test_edited_texts_are_nearer_than_the_next(spark, medium):
     assert sum(row["near_edited"] > row["near_next"] for row in rows) > 0.97 * len(rows)
 
 
-def test_registers_agree_as_often_as_the_sets_are_alike():
-    common, left, right = ([words(1, seed) + str(seed) for seed in range(a, b)]
+def test_registers_agree_as_often_as_the_weighted_sets_are_alike():
+    shared, left, right = ([words(1, seed) + str(seed) for seed in range(a, b)]
                            for a, b in ((0, 600), (600, 700), (700, 800)))
-    texts = pa.array([" ".join(common + left), " ".join(common + right)])
-    hashes, owner, weights = near_duplicates.weighted_shingles(texts)
-    first, second = near_duplicates.signatures(hashes, owner, weights, 2, 4000)
+    texts = pa.array([" ".join(shared + left), " ".join(shared + right)])
+    none = np.zeros(1 << near_duplicates.CELL_BITS, bool)
+    hashes, owner, _ = near_duplicates.weighted_shingles(texts, none)
     sets = [set(hashes[owner == text].tolist()) for text in (0, 1)]
-    assert abs(np.mean(first == second) - len(sets[0] & sets[1]) / len(sets[0] | sets[1])) < 0.04
+    common = none.copy()
+    common[[number >> 64 - near_duplicates.CELL_BITS for number in sets[0] & sets[1]]] = True
+    for cells, weight in ((none, 1), (common, near_duplicates.COMMON_WEIGHT)):
+        first, second = near_duplicates.signatures(
+            *near_duplicates.weighted_shingles(texts, cells), 2, 4000)
+        both = weight * len(sets[0] & sets[1])
+        assert abs(np.mean(first == second) - both / (both + len(sets[0] ^ sets[1]))) < 0.04
+
+
+def test_runs_that_many_texts_share_are_common(spark):
+    passage = words(40, 3)
+    frame = spark.createDataFrame([(f"{words(30, seed)} {passage}",) for seed in range(200)], "text string")
+    common = near_duplicates.common_cells(frame.repartition(3))
+    none = np.zeros_like(common)
+    hashes, _, _ = near_duplicates.weighted_shingles(pa.array([passage]), none)
+    assert common[(hashes >> np.uint64(64 - near_duplicates.CELL_BITS)).astype(int)].all()
+    assert common.sum() <= len(hashes)
 
 
 def test_repeats_in_one_text_do_not_part_equal_sets():
     own = [words(1, seed) + str(seed) for seed in range(400)]
     texts = pa.array([" ".join(own), " ".join(own + own[100:200] * 100)])
-    first, second = near_duplicates.signatures(*near_duplicates.weighted_shingles(texts), 2, 4000)
+    none = np.zeros(1 << near_duplicates.CELL_BITS, bool)
+    first, second = near_duplicates.signatures(*near_duplicates.weighted_shingles(texts, none), 2, 4000)
     assert np.mean(first == second) > 0.95
 
 
