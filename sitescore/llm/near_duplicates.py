@@ -268,7 +268,6 @@ def drop_near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -
     chosen = (near_duplicate_classes(documents, similarity).groupBy("root")
               .agg(F.min(F.struct("doc_id", "text_hash")).alias("row"))
               .select(F.col("row.doc_id").alias("kept_id"), F.col("row.text_hash").alias("kept_hash")))
-    rows = documents.withColumn("own_hash", _text_hash())
+    rows = documents.select(F.struct("*").alias("row"), "doc_id", _text_hash().alias("own_hash"))
     same = rows["doc_id"].eqNullSafe(chosen["kept_id"]) & (rows["own_hash"] == chosen["kept_hash"])
-    return (rows.join(chosen, same, "left_semi").dropDuplicates(["doc_id", "own_hash"])
-            .select(*(rows[name] for name in documents.columns)))
+    return rows.join(chosen, same, "left_semi").dropDuplicates(["doc_id", "own_hash"]).select("row.*")

@@ -1,7 +1,7 @@
 """Text quality by supervised subword embeddings.
 
-Every word, and every short run of bytes within the text, is hashed to one of a fixed number of
-learned vectors. A text is the mean of its vectors; a softmax layer turns it into the
+Every word, every two words in a row, and every short run of bytes within the text, is hashed to one
+of a fixed number of learned vectors. A text is the mean of its vectors; a softmax layer turns it into the
 probability of good quality. Vectors and layer are trained together by stochastic gradient
 descent on labelled texts.
 
@@ -21,8 +21,6 @@ from pyspark.sql import functions as F
 from sitescore.llm.text import BASE, chunks, map_arrow, mix, utf8, word_hashes
 
 BUCKETS = 1 << 17
-#: The bucket of a word pair whose words are equal.
-ECHO = 1
 #: Lengths in bytes of the hashed runs.
 NGRAMS = (3, 5)
 DIMENSIONS = 8
@@ -48,10 +46,10 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     position = np.repeat(np.arange(len(texts)), np.diff(offsets))
     buckets = [(words % np.uint64(BUCKETS)).astype(np.int32)]
     owners = [np.repeat(np.arange(len(texts)), np.diff(starts))]
-    # Two equal words in a row share one feature, whatever the word.
-    echoes = owners[0][1:][(words[1:] == words[:-1]) & (owners[0][1:] == owners[0][:-1])]
-    buckets.append(np.full(len(echoes), ECHO, np.int32))
-    owners.append(echoes)
+    inside = owners[0][1:] == owners[0][:-1]
+    pairs = mix(words[:-1] * BASE + words[1:])[inside]
+    buckets.append((pairs % np.uint64(BUCKETS)).astype(np.int32))
+    owners.append(owners[0][1:][inside])
     for size in NGRAMS:
         if len(data) < size:
             continue
@@ -73,12 +71,14 @@ def _training_rows(batches):
         buckets, owner = _features(texts)
         buckets = buckets[np.argsort(owner, kind="stable")]
         ends = np.cumsum(np.bincount(owner, minlength=len(texts)))[:-1]
-        for label, own in zip(rows.column("quality").to_pylist(), np.split(buckets, ends)):
+        for name, label, own in zip(rows.column("doc_id").to_pylist(), rows.column("quality").to_pylist(),
+                                    np.split(buckets, ends)):
             used, counts = np.unique(own, return_counts=True)
             share = (counts / max(counts.sum(), 1)).astype(np.float32)
             yield pa.RecordBatch.from_arrays(
-                [pa.array([label], pa.int32()), pa.array([used.astype(np.int32).tobytes()]),
-                 pa.array([share.tobytes()])], ["quality", "buckets", "shares"])
+                [pa.array([name], pa.int64()), pa.array([label], pa.int32()),
+                 pa.array([used.astype(np.int32).tobytes()]), pa.array([share.tobytes()])],
+                ["doc_id", "quality", "buckets", "shares"])
 
 
 def _descend(labels: np.ndarray, buckets: list[np.ndarray], shares: list[np.ndarray]) -> QualityModel:
@@ -121,14 +121,16 @@ def train(documents: DataFrame, labels: DataFrame, limit: int = TRAINING_TEXTS)
               .where("quality = other").drop("other")
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit))
     rows = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    found = map_arrow(rows.select("text", "quality"), _training_rows,
-                      "quality int, buckets binary, shares binary").toArrow()
+    found = map_arrow(rows.select(F.col("doc_id").cast("long"), "text", "quality"), _training_rows,
+                      "doc_id long, quality int, buckets binary, shares binary").toArrow()
     if not found.num_rows:
         return QualityModel(np.zeros(BUCKETS, np.float32), 0.0)
-    table = sorted(zip(*(found.column(name).to_pylist() for name in found.column_names)))
-    return _descend(np.array([row[0] for row in table]),
-                    [np.frombuffer(row[1], np.int32) for row in table],
-                    [np.frombuffer(row[2], np.float32) for row in table])
+    # The order of training is that of ids; the features stay where they are.
+    order = np.argsort(found.column("doc_id").to_numpy(), kind="stable")
+    buckets, shares = ([np.frombuffer(value.as_buffer(), kind) for value in found.column(name)]
+                       for name, kind in (("buckets", np.int32), ("shares", np.float32)))
+    return _descend(found.column("quality").to_numpy()[order], [buckets[at] for at in order],
+                    [shares[at] for at in order])
 
 
 def _scores(texts: pa.Array, model: QualityModel) -> np.ndarray:

@@ -34,6 +34,43 @@ PRIOR = (0.5, 20.0)
 SPAN = "struct<start:int,kind:int,end:int,value:string>"
 
 
+#: Items that one step of a long walk takes. Results are copied once a step, not once an item.
+BLOCK = 128
+
+
+def _let(value: Column, use) -> Column:
+    """``use(value)``, with the value computed once: inside a loop Spark would compute it in each turn."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _blocks(items: Column) -> Column:
+    starts = lambda known: F.when(F.size(known) > 0, F.sequence(F.lit(0), F.size(known) - 1, F.lit(BLOCK)))
+    return _let(items, lambda known: F.transform(
+        F.coalesce(starts(known), F.array().cast("array<int>")), lambda at: F.slice(known, at + 1, F.lit(BLOCK))))
+
+
+def _walk(items: Column, state: Column, step, result: str, finish=lambda state: F.array()) -> Column:
+    """Go through an array with a state, and join what the steps give.
+
+    ``step`` takes state and item, and gives the next state and an array of ``result``; so does
+    ``finish`` with the last state.
+    """
+    none = F.array().cast(f"array<{result}>")
+
+    def one(inner: Column, item: Column) -> Column:
+        after, found = step(inner["state"], item)
+        return F.struct(after.alias("state"), F.concat(inner["found"], found.cast(f"array<{result}>")).alias("found"))
+
+    def block(outer: Column, part: Column) -> Column:
+        return F.aggregate(part, F.struct(outer["state"].alias("state"), none.alias("found")), one,
+                           lambda inner: F.struct(inner["state"].alias("state"), F.concat(
+                               outer["found"], F.array(inner["found"])).alias("found")))
+
+    start = F.struct(state.alias("state"), F.array(none).alias("found"))
+    return F.aggregate(_blocks(items), start, block, lambda outer: F.concat(
+        F.flatten(outer["found"]), finish(outer["state"]).cast(f"array<{result}>")))
+
+
 def _spans(text: Column, place: int, pattern: str, group: int, least: int) -> Column:
     """Matches as an array of start, kind, end and value, in order.
 
@@ -42,18 +79,39 @@ def _spans(text: Column, place: int, pattern: str, group: int, least: int) -> Co
     parts = F.arrays_zip(F.split(text, pattern, -1).alias("between"),
                          F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("whole"),
                          F.regexp_extract_all(text, F.lit(pattern), F.lit(group)).alias("value"))
-    none = F.array().cast(f"array<{SPAN}>")
 
-    def add(state: Column, part: Column) -> Column:
-        start = state["at"] + F.length(part["between"])
+    def add(at: Column, part: Column) -> tuple[Column, Column]:
+        start = at + F.length(part["between"])
         end = start + F.coalesce(F.length(part["whole"]), F.lit(0))
         span = F.struct(start.alias("start"), F.lit(place).alias("kind"), end.alias("end"),
                         part["value"].alias("value")).cast(SPAN)
-        found = F.when(F.length(part["value"]) >= least, F.concat(state["found"], F.array(span)))
-        return F.struct(end.alias("at"), F.coalesce(found, state["found"]).alias("found"))
+        return end, F.when(F.length(part["value"]) >= least, F.array(span)).otherwise(
+            F.array().cast(f"array<{SPAN}>"))
+
+    return F.when(text.rlike(pattern), _walk(parts, F.lit(0), add, SPAN)).otherwise(
+        F.array().cast(f"array<{SPAN}>"))
+
+
+def _apart(spans: Column, known: Column) -> Column:
+    """Those of ``spans``, which don't overlap each other, that overlap none of ``known``.
+
+    All are gone through by start; a span waits until the next known one shows that it ends before.
+    """
+    own = F.lit(len(PATTERNS))
+    none = F.array().cast(f"array<{SPAN}>")
+    start = F.struct(F.lit(0).alias("reach"), F.lit(None).cast(SPAN).alias("waiting"))
+
+    def add(state: Column, span: Column) -> tuple[Column, Column]:
+        waiting, is_own = state["waiting"], span["kind"] == own
+        clear = waiting.isNotNull() & (is_own | (waiting["end"] <= span["start"]))
+        after = F.struct(F.when(is_own, state["reach"]).otherwise(F.greatest(state["reach"], span["end"]))
+                         .alias("reach"),
+                         F.when(is_own & (span["start"] >= state["reach"]), span).alias("waiting"))
+        return after, F.when(clear, F.array(waiting)).otherwise(none)
 
-    start = F.struct(F.lit(0).alias("at"), none.alias("found"))
-    return F.when(text.rlike(pattern), F.aggregate(parts, start, add)["found"]).otherwise(none)
+    return _let(spans, lambda spans: F.when((F.size(spans) == 0) | (F.size(known) == 0), spans).otherwise(
+        _walk(F.array_sort(F.concat(known, spans)), start, add, SPAN, lambda state: F.when(
+            state["waiting"].isNotNull(), F.array(state["waiting"])).otherwise(none))))
 
 
 def _known(text: Column) -> Column:
@@ -128,10 +186,9 @@ def find_secrets(documents: DataFrame, ratios: list[float], threshold: float = T
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     rows = documents.withColumn("known", _known(text))
-    apart = lambda span: ~F.exists("known", lambda other: (other["start"] < span["end"]) &
-                                   (span["start"] < other["end"]))
     random = F.filter(_spans(text, len(PATTERNS), *CANDIDATE[1:]),
-                      lambda span: apart(span) & _unlikely(span["value"], ratios, threshold))
+                      lambda span: _unlikely(span["value"], ratios, threshold))
+    random = _apart(random, F.col("known"))
     return rows.withColumn("secrets", F.array_sort(F.concat("known", random)))
 
 
@@ -153,20 +210,29 @@ def secret_report(documents: DataFrame, ratios: list[float], threshold: float =
 def without_secrets(documents: DataFrame, ratios: list[float], threshold: float = THRESHOLD) -> DataFrame:
     """Rows of ``documents`` with every secret in their text replaced by ``<secret>``.
 
-    Rows without one are unchanged; all columns stay.
+    Rows without one are unchanged, null texts too; all columns stay.
     """
-    found = find_secrets(documents, ratios, threshold)
+    found = find_secrets(documents.select(F.struct("*").alias("row"), "text"), ratios, threshold)
+    text, gap = F.col("text"), "struct<start:int,end:int>"
 
-    def keep(state: Column, span: Column) -> Column:
+    def keep(at: Column, span: Column) -> tuple[Column, Column]:
         # Overlapping spans leave one mark.
-        fresh = span["start"] >= state["at"]
-        gap = F.substring(F.col("text"), state["at"] + 1, span["start"] - state["at"])
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"),
-                        F.when(fresh, F.concat(state["done"], gap, F.lit("<secret>")))
-                        .otherwise(state["done"]).alias("done"))
-
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("done"))
-    cleaned = F.aggregate("secrets", start, keep, lambda state: F.concat(
-        state["done"], F.substring(F.col("text"), state["at"] + 1, F.length("text"))))
-    return (found.withColumn("text", F.when(F.size("secrets") > 0, cleaned).otherwise(F.col("text")))
-            .select(*documents.columns))
+        before = F.struct(at.alias("start"), span["start"].alias("end"))
+        return F.greatest(at, span["end"]), F.when(
+            span["start"] >= at, F.array(before)).otherwise(F.array().cast(f"array<{gap}>"))
+
+    def cut(part: Column) -> Column:
+        # Taking a piece from a long text is slow, so many are taken from one stretch of it.
+        begin = part[0]["start"]
+        return _let(F.substring(text, begin + 1, F.element_at(part, -1)["end"] - begin),
+                    lambda stretch: F.concat(F.array_join(F.transform(part, lambda own: F.substring(
+                        stretch, own["start"] - begin + 1, own["end"] - own["start"])), "<secret>"),
+                        F.lit("<secret>")))
+
+    gaps = _walk(F.col("secrets"), F.lit(0), keep, gap)
+    last = F.array_max(F.transform("secrets", lambda span: span["end"]))
+    cleaned = F.concat(F.array_join(F.transform(_blocks(gaps), cut), ""),
+                       F.substring(text, last + 1, F.length(text)))
+    cleaned = F.when(F.size("secrets") > 0, cleaned).otherwise(text)
+    return found.select(*(cleaned.alias(name) if name == "text" else F.col("row")[name].alias(name)
+                          for name in documents.columns))
