@@ -59,11 +59,14 @@ class Words:
     follow: np.ndarray  # words after this one in its piece
 
     def runs(self, size: int) -> tuple[np.ndarray, np.ndarray]:
-        """Where runs of ``size`` words begin, and their hashes."""
+        """Where runs of ``size`` words begin, and their hashes.
+
+        A run's hash is that of all but its last word, times ``BASE``, plus that of the last word.
+        """
         first = np.flatnonzero(self.follow >= size - 1)
         total = self.hashes[first]
         for step in range(1, size):
-            total = mix(total * BASE + self.hashes[first + step])
+            total = total * BASE + self.hashes[first + step]
         return first, total
 
     def texts(self, places: np.ndarray) -> pa.Array:
@@ -155,9 +158,12 @@ def _safe_runs(words: Words, size: int, known: np.ndarray) -> tuple[np.ndarray,
 
 
 def _count_runs(batches, size: int, known: np.ndarray):
-    counter = _Counter()
+    counter = _Counter("head")
     for words, _ in _language_chunks(batches):
-        if counter.add(_safe_runs(words, size, known)[1]):
+        first, hashes = _safe_runs(words, size, known)
+        heads = np.zeros(len(words.hashes), np.uint64)
+        heads.put(*words.runs(size - 1))
+        if counter.add(hashes, lambda at: [pa.array(heads[first[at]].view(np.int64))]):
             yield counter.batch()
     if counter.held:
         yield counter.batch()
@@ -174,22 +180,12 @@ def _filter_of(hashes: DataFrame) -> np.ndarray:
     return bits.view(np.uint8)
 
 
-def _find_runs(batches, filters: dict[int, np.ndarray]):
-    """Candidates as the hashes of their words; each once for every few chunks."""
-    longest = max(filters)
-    counter = _Counter(*_places(longest))
-    for words, _ in _language_chunks(batches):
-        for size in range(2, longest + 1):
-            first, hashes = _safe_runs(words, size, filters[size - 1])
-            passing = _passes(filters[size], hashes)
-            first, hashes = first[passing], hashes[passing]
-            counter.add(hashes, lambda at: [
-                pa.array(words.hashes[first[at] + step].view(np.int64) if step < size
-                         else np.zeros(len(at), np.int64)) for step in range(longest)])
-        if counter.size > HELD:
-            yield counter.batch()
-    if counter.held:
-        yield counter.batch()
+def _last_words(batches):
+    """Hash of each run's last word, from those of the run and of all before that word."""
+    for rows in batches:
+        run, head = (rows.column(name).to_numpy().view(np.uint64) for name in ("hash", "head"))
+        yield pa.RecordBatch.from_arrays([*rows.columns, pa.array((run - head * BASE).view(np.int64))],
+                                         [*rows.schema.names, "last"])
 
 
 def _places(longest: int) -> list[str]:
@@ -333,15 +329,19 @@ def count_phrases(documents: DataFrame, least: int = LEAST, longest: int = WORDS
         .groupBy("lang", "phrase", "hash").agg(F.sum("number").alias("number")), spark, "words")
     sizes = words.groupBy("lang").agg(F.sum("number").alias("n"))
     words = words.where(F.col("number") >= least)
-    filters = {1: _filter_of(words)}
-    for size in range(2, longest + 1):
-        runs = (map_arrow(texts, _count_runs, "hash long, number long", size=size, known=filters[size - 1])
-                .groupBy("hash").agg(F.sum("number").alias("number")).where(F.col("number") >= least))
-        filters[size] = _filter_of(runs)
     places = _places(longest)
-    candidates = map_arrow(texts, _find_runs, "hash long, number long, " + ", ".join(
-        f"{name} long" for name in places), filters=filters)
-    candidates = cut_lineage(candidates.select("hash", *places).dropDuplicates(["hash"]), spark, "candidates")
+    shorter, candidates = words.select("hash", F.col("hash").alias(places[0])), []
+    for size in range(2, longest + 1):
+        runs = map_arrow(texts, _count_runs, "hash long, number long, head long", size=size,
+                         known=_filter_of(shorter))
+        runs = (runs.groupBy("hash").agg(F.sum("number").alias("number"), F.min("head").alias("head"))
+                .where(F.col("number") >= least).select("hash", "head"))
+        runs = map_arrow(runs, _last_words, "hash long, head long, last long").withColumnRenamed("last", places[size - 1])
+        shorter = cut_lineage(runs.join(shorter.withColumnRenamed("hash", "head"), "head").drop("head"),
+                              spark, "candidates")
+        candidates.append(shorter.select("hash", *(
+            F.col(name) if name in shorter.columns else F.lit(0).cast("long").alias(name) for name in places)))
+    candidates = reduce(DataFrame.unionByName, candidates)
     frequent = _counted(texts, candidates, longest).where(F.col("number") >= least).join(candidates, "hash")
     for place in places:
         names = words.select(F.col("hash").alias(place), F.col("phrase").alias(f"{place}_text"),
