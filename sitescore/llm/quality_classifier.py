@@ -11,6 +11,7 @@ the one number it adds to the difference of the two classes.
 
 from __future__ import annotations
 
+import zlib
 from dataclasses import dataclass
 
 import numpy as np
@@ -65,23 +66,32 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(buckets), np.concatenate(owners)
 
 
+def _pack(buckets: np.ndarray, counts: np.ndarray) -> bytes:
+    """Distinct buckets, in order, and their counts; most steps and counts are small, so they shrink well."""
+    return zlib.compress(np.stack([np.diff(buckets, prepend=0), counts]).astype("<u4").tobytes(), 1)
+
+
+def _unpack(packed: pa.Scalar) -> tuple[np.ndarray, np.ndarray]:
+    """Buckets of a text and their shares."""
+    steps, counts = np.frombuffer(zlib.decompress(packed.as_buffer()), "<u4").reshape(2, -1)
+    return np.cumsum(steps, dtype=np.int64), (counts / max(counts.sum(), 1)).astype(np.float32)
+
+
 def _training_rows(batches):
-    """Each text as its distinct buckets and their shares: no longer than there are buckets."""
+    """Each text as its distinct buckets and their counts: no longer than there are buckets."""
     for rows, texts in chunks(batches):
         buckets, owner = _features(texts)
         buckets = buckets[np.argsort(owner, kind="stable")]
         ends = np.cumsum(np.bincount(owner, minlength=len(texts)))[:-1]
         for name, label, own in zip(rows.column("doc_id").to_pylist(), rows.column("quality").to_pylist(),
                                     np.split(buckets, ends)):
-            used, counts = np.unique(own, return_counts=True)
-            share = (counts / max(counts.sum(), 1)).astype(np.float32)
+            packed = _pack(*np.unique(own, return_counts=True))
             yield pa.RecordBatch.from_arrays(
                 [pa.array([name], pa.int64()), pa.array([label], pa.int32()),
-                 pa.array([used.astype(np.int32).tobytes()]), pa.array([share.tobytes()])],
-                ["doc_id", "quality", "buckets", "shares"])
+                 pa.array([packed], pa.binary())], ["doc_id", "quality", "features"])
 
 
-def _descend(labels: np.ndarray, buckets: list[np.ndarray], shares: list[np.ndarray]) -> QualityModel:
+def _descend(labels: np.ndarray, features: list[pa.Scalar]) -> QualityModel:
     """Train vectors and softmax layer; two classes need only the difference of their logits."""
     random = np.random.default_rng(SEED)
     vectors = random.uniform(-1, 1, (BUCKETS, DIMENSIONS)).astype(np.float32) / DIMENSIONS
@@ -94,7 +104,8 @@ def _descend(labels: np.ndarray, buckets: list[np.ndarray], shares: list[np.ndar
             rate = LEARNING_RATE * (1 - step / steps)
             step += 1
             chosen = order[start:start + BATCH]
-            hidden = np.stack([shares[i] @ vectors[buckets[i]] for i in chosen])
+            texts = [_unpack(features[i]) for i in chosen]
+            hidden = np.stack([shares @ vectors[buckets] for buckets, shares in texts])
             logits = hidden @ layer + bias
             odds = np.exp(logits - logits.max(axis=1, keepdims=True))
             error = odds / odds.sum(axis=1, keepdims=True)
@@ -104,8 +115,8 @@ def _descend(labels: np.ndarray, buckets: list[np.ndarray], shares: list[np.ndar
             bias -= rate * error.mean(axis=0)
             # A vector's gradient is weighted by its share of the text, which is tiny; the
             # step is scaled by the usual number of features so that vectors learn too.
-            for i, own in zip(chosen, back):
-                vectors[buckets[i]] -= rate * 100 * shares[i][:, None] * own
+            for (buckets, shares), own in zip(texts, back):
+                vectors[buckets] -= rate * 100 * shares[:, None] * own
     return QualityModel((vectors @ (layer[:, 1] - layer[:, 0])).astype(np.float32),
                         float(bias[1] - bias[0]))
 
@@ -122,15 +133,13 @@ def train(documents: DataFrame, labels: DataFrame, limit: int = TRAINING_TEXTS)
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit))
     rows = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     found = map_arrow(rows.select(F.col("doc_id").cast("long"), "text", "quality"), _training_rows,
-                      "doc_id long, quality int, buckets binary, shares binary").toArrow()
+                      "doc_id long, quality int, features binary").toArrow()
     if not found.num_rows:
         return QualityModel(np.zeros(BUCKETS, np.float32), 0.0)
-    # The order of training is that of ids; the features stay where they are.
+    # The order of training is that of ids; the features stay packed until they are used.
     order = np.argsort(found.column("doc_id").to_numpy(), kind="stable")
-    buckets, shares = ([np.frombuffer(value.as_buffer(), kind) for value in found.column(name)]
-                       for name, kind in (("buckets", np.int32), ("shares", np.float32)))
-    return _descend(found.column("quality").to_numpy()[order], [buckets[at] for at in order],
-                    [shares[at] for at in order])
+    features = list(found.column("features"))
+    return _descend(found.column("quality").to_numpy()[order], [features[at] for at in order])
 
 
 def _scores(texts: pa.Array, model: QualityModel) -> np.ndarray:
