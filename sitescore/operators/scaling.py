@@ -1,8 +1,8 @@
 """Robust scaling: per-input median and inter-quartile range, applied as (x - median) / iqr.
 
-Exact statistics use SQL ``percentile`` (linear interpolation at ``q * (n - 1)``), which
-holds each input's values in aggregation memory; ``percentile_approx`` is the bounded
-memory option for very large inputs, with rank error at most ``n / accuracy``.
+Exact statistics interpolate linearly at ``q * (n - 1)``; they take two passes and sort about a
+thousandth of the values. The approximate ones take one pass, with rank error at most
+``n / accuracy``.
 """
 
 from __future__ import annotations
@@ -10,34 +10,33 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .quantiles import exact_quantiles
+
 APPROX_ACCURACY = 10_000
 
 
-def _stats(rows: DataFrame, names: list[str], col: str, exact: bool) -> DataFrame:
-    structs = []
-    for i, name in enumerate(names):
-        v = F.col(col)[i]
-        q = (F.percentile(v, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))) if exact
-             else F.percentile_approx(v, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)),
-                                      APPROX_ACCURACY))
-        structs.append(F.struct(F.lit(i + 1).alias("position"), F.lit(name).alias("feature"),
-                                q.alias("_q")))
-    agg = rows.agg(F.array(*structs).alias("_s"))
-    out = agg.select(F.inline("_s")).select(
-        F.col("position").cast("int"), "feature",
-        F.col("_q")[0].cast("double").alias("q1"), F.col("_q")[1].cast("double").alias("median"),
-        F.col("_q")[2].cast("double").alias("q3"))
+SHARES = [0.25, 0.5, 0.75]
+
+
+def _statistics(quantiles: DataFrame, names: list[str]) -> DataFrame:
+    """``position`` (from 1), ``feature``, ``q1``, ``median``, ``q3`` and ``scale`` of each input."""
+    out = quantiles.select(
+        (F.col("position") + 1).cast("int").alias("position"),
+        F.element_at(F.array(*map(F.lit, names)), F.col("position") + 1).alias("feature"),
+        *(F.col("quantiles")[i].cast("double").alias(name) for i, name in enumerate(("q1", "median", "q3"))))
     iqr = F.col("q3") - F.col("q1")
     return out.withColumn("scale", F.when(iqr == 0, F.lit(1.0)).otherwise(iqr))
 
 
 def fit_robust_scaler(rows: DataFrame, names: list[str], col: str = "features") -> DataFrame:
-    return _stats(rows, names, col, exact=True)
+    return _statistics(exact_quantiles(rows, F.col(col), len(names), SHARES), names)
 
 
 def fit_robust_scaler_approx(rows: DataFrame, names: list[str], col: str = "features"
                              ) -> DataFrame:
-    return _stats(rows, names, col, exact=False)
+    found = rows.agg(F.array(*(F.percentile_approx(F.col(col)[i], F.array(*map(F.lit, SHARES)), APPROX_ACCURACY)
+                               for i in range(len(names)))).alias("all"))
+    return _statistics(found.select(F.posexplode("all").alias("position", "quantiles")), names)
 
 
 def collect_scaler(stats: DataFrame) -> tuple[list[float], list[float]]:
