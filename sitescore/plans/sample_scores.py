@@ -16,7 +16,8 @@ from ..operators.joins import broadcast_if_small
 from ..operators.sites import aggregate_sample_sites
 from ..schema import HIGH_CONFIDENCE_CUTOFF, SAMPLE_SITE_KEY
 from ..sources.models import SavedModel, deployed_model
-from ..sources.tables import read_table
+from ..session import cut_lineage
+from ..sources.tables import TABLE_COLUMNS, bind_columns, read_reads_csv, read_table
 
 SCORE_COLUMNS = SAMPLE_SITE_KEY + ["score"]
 ANNOTATED_COLUMNS = ["sample_id", "gene_id", "sequence", "transcript_id",
@@ -159,7 +160,6 @@ def run_score_sample_reads(spark: SparkSession, reads_path: str, model_dir: str,
     ``reads_format="csv"``) with the deployed model kept in ``model_dir`` (a folder with
     ``classifier_models`` and ``support_vectors`` tables) and write per-sample CSV folders
     to ``out_dir``."""
-    from ..sources.tables import TABLE_COLUMNS, bind_columns, read_reads_csv
     if reads_format == "csv":
         reads = read_reads_csv(spark, reads_path)
     else:
@@ -175,3 +175,17 @@ def write_annotated_scores(annotated: DataFrame, out_dir: str) -> None:
     annotated.select(*ANNOTATED_COLUMNS).write.mode("overwrite").option("header", True).csv(out_dir)
 
 
+
+
+def score_read_file(spark: SparkSession, path: str, model_dir: str, out_dir: str) -> DataFrame:
+    """Score the sites of a headed per-read CSV that names no sample, and write them as CSV to ``out_dir``.
+
+    All reads of a site count together. Columns are taken by name; a missing one is an error. Rows
+    without a transcript or a position belong to no site and are left out.
+    """
+    reads = read_reads_csv(spark, path).withColumn("sample_id", F.lit(0).cast("bigint"))
+    scored = add_kernel_scores(spark, aggregate_sample_sites(reads), deployed_model(spark, model_dir))
+    scored = cut_lineage(scored.select("transcript_id", "transcript_position", "score"), spark, "file-scores")
+    (scored.write.option("header", True).option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False).csv(out_dir))
+    return scored

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from ..operators import sampling
 from ..schema import RAW_FEATURES
-from ..session import cut_lineage
+from ..session import cut_lineage, scratch_path
+from .gene_splits import gene_split, stored_splits
 from .labelled import model_design_matrix
 from .signals import label_signal_sites
 
@@ -34,17 +35,20 @@ def split_genes(spark: SparkSession, base: str, test_fraction: float = SVM_TEST_
                                  "svm_split")
 
 
-def run_split_genes(spark: SparkSession, base: str, out_dir: str,
-                    test_fraction: float = SVM_TEST_FRACTION, seed: int = SEED) -> DataFrame:
-    """Write the gene split table to ``out_dir`` for later stages and return it."""
-    split_genes(spark, base, test_fraction, seed).write.mode("overwrite").parquet(out_dir)
-    return spark.read.parquet(out_dir)
+def marked_signal_rows(spark: SparkSession, base: str, seed: int = SEED, splits: str | None = None) -> DataFrame:
+    """Labelled signal sites with their side of the stored gene split; ``splits`` is that table's folder."""
+    rows = labelled_signal_rows(spark, base)
+    return sampling.attach_split(rows, gene_split(splits or scratch_path(spark, "gene-splits"), rows,
+                                                  SVM_TEST_FRACTION, seed))
 
 
-def marked_signal_rows(spark: SparkSession, base: str, seed: int = SEED) -> DataFrame:
-    rows = labelled_signal_rows(spark, base)
-    split = cut_lineage(split_genes(spark, base, seed=seed), spark, "gene_split")
-    return sampling.attach_split(rows, split)
+def train_test_gene_split_table(spark: SparkSession, base: str, splits: str | None = None) -> DataFrame:
+    """Store the gene splits of the support-vector and the logistic job, and return the whole table."""
+    splits = splits or scratch_path(spark, "gene-splits")
+    genes = cut_lineage(labelled_signal_rows(spark, base).select("gene_id").distinct(), spark, "genes")
+    for fraction in (SVM_TEST_FRACTION, LOGISTIC_TEST_FRACTION, SVM_TEST_FRACTION):
+        gene_split(splits, genes, fraction, SEED)
+    return stored_splits(spark, splits)
 
 
 def gene_overlap_audit(spark: SparkSession, base: str) -> DataFrame:

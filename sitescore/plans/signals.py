@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from ..operators import labels, sites
 from ..schema import RAW_FEATURES, SITE_KEY
-from ..session import scratch_path
-from ..sources.signals import classify_lines, rejected_lines, site_rows
+from ..session import cut_lineage, scratch_path
+from ..sources.signals import classify_lines, read_signal_text, rejected_lines, signal_reads, site_rows
 from ..sources.tables import read_table
 
 SITE_COLUMNS = ["line_id", "transcript_id", "transcript_position", "sequence", "n_reads",
@@ -136,3 +136,37 @@ def signal_vs_label_reads(spark: SparkSession, base: str) -> DataFrame:
     diff = F.when(a.isNull() | b.isNull() | F.isnan(a) | F.isnan(b),
                   F.lit(None).cast("double")).otherwise(a - b)
     return j.select(*SITE_KEY, "signal_reads", "table_reads", diff.alias("diff_feature_6"))
+
+
+@dataclass
+class ReadTable:
+    """What ``build_labelled_reads`` wrote, and what it set aside."""
+    reads: DataFrame
+    rejects: DataFrame
+    n_unlabelled_reads: int
+
+
+def build_labelled_reads(spark: SparkSession, files: str, site_labels: DataFrame, out_dir: str) -> ReadTable:
+    """Turn gzipped signal files into the flat labelled read table, one row per read and label row.
+
+    Writes ``reads`` and, with their file and reason, the rejected lines as ``rejects`` to new
+    folders in ``out_dir``. Reads of sites without a label are left out and counted. NaN becomes
+    null; repeated lines, reads and label rows multiply. Sites meet their labels before their reads
+    are spread out, so that few rows are shuffled.
+    """
+    known = site_labels.where(F.col("label").isNotNull()).select(*SITE_KEY, "gene_id", "label")
+    lines = classify_lines(read_signal_text(spark, files)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        rejected_lines(lines).write.parquet(f"{out_dir}/rejects")
+        joined = cut_lineage(signal_reads(lines).join(known, SITE_KEY, "left"), spark, "labelled-records")
+    finally:
+        lines.unpersist()
+    n_unlabelled = joined.where(F.col("label").isNull()).agg(F.sum(F.size("reads"))).first()[0] or 0
+    reads = joined.where(F.col("label").isNotNull()).select(
+        *SITE_KEY, "gene_id", "label", F.explode("reads").alias("read"))
+    value = lambda i: F.nanvl(F.col("read")[i], F.lit(None).cast("double"))
+    (reads.select(*SITE_KEY, "gene_id", F.col("label").cast("int").alias("label"),
+                  *(value(i).alias(name) for i, name in enumerate(RAW_FEATURES)))
+     .write.parquet(f"{out_dir}/reads"))
+    return ReadTable(spark.read.parquet(f"{out_dir}/reads"), spark.read.parquet(f"{out_dir}/rejects"),
+                     int(n_unlabelled))

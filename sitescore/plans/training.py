@@ -14,12 +14,14 @@ import functools
 import json
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.scores import kernel_margin, platt_probability
 from ..operators import classifiers, metrics, sampling, scaling
 from ..operators.design import balanced_class_weights
+from ..operators.ranking import hash_rank
+from ..operators.resampling import with_row_ids
 from ..schema import MODEL_FEATURES, RAW_FEATURES, SAMPLE_SITE_KEY, SITE_KEY
 from ..session import cut_lineage, scratch_path
 from ..sources.models import SavedModel, deployed_model, save_models
@@ -150,9 +152,9 @@ def _with_kernel_scores(spark: SparkSession, model: SavedModel, sites: DataFrame
         .withColumn("score", platt_probability(F.col("margin"), model))
 
 
-def _split_signal_rows(spark: SparkSession, base: str) -> DataFrame:
+def _split_signal_rows(spark: SparkSession, base: str, splits: str | None = None) -> DataFrame:
     """Labelled signal sites marked train or test, written once; no gene is on both sides."""
-    marked = cut_lineage(marked_signal_rows(spark, base), spark, "svm_marked_rows")
+    marked = cut_lineage(marked_signal_rows(spark, base, splits=splits), spark, "svm_marked_rows")
     audit = sampling.overlap_audit(marked).collect()[0]
     if audit["n_overlap"] != 0:
         raise RuntimeError(f"gene leak: {audit['n_overlap']} genes on both sides")
@@ -193,9 +195,12 @@ def compare_on_test_genes(spark: SparkSession, models: list[SavedModel], marked:
 
 
 def train_svm_models(spark: SparkSession, base: str, out_dir: str | None = None,
-                     n: int = 16000) -> DataFrame:
-    """Two calibrated RBF models, saved for scoring in ``out_dir`` and compared on held-out genes."""
-    marked = _split_signal_rows(spark, base)
+                     n: int = 16000, splits: str | None = None) -> DataFrame:
+    """Two calibrated RBF models, saved for scoring in ``out_dir`` and compared on held-out genes.
+
+    ``splits`` is the folder of a table of gene splits to share with other jobs.
+    """
+    marked = _split_signal_rows(spark, base, splits)
     models = fit_slice_models(spark, base, marked, n)
     save_models(spark, models, out_dir or scratch_path(spark, "svm_models"))
     return compare_on_test_genes(spark, models, marked)
@@ -218,6 +223,48 @@ def train_save_and_score(spark: SparkSession, base: str, out_dir: str | None = N
     return scored
 
 
+def _design_score(model: SavedModel) -> Column:
+    """Probability of a row of the design matrix under a logistic model; null if it isn't a number."""
+    z = scaling.scale_array(F.col("features"), model.center, model.scale)
+    margin = F.lit(float(model.intercept))
+    for i, w in enumerate(model.coef):
+        margin = margin + z[i] * F.lit(float(w))
+    return F.nanvl(F.lit(1.0) / (F.lit(1.0) + F.exp(-margin)), F.lit(None).cast("double"))
+
+
+def cross_validated_scores(design: DataFrame, folds: int = 5, seed: int = 42) -> DataFrame:
+    """Score every row of a design matrix with a logistic model that never saw its gene.
+
+    Whole genes are dealt to folds by a seeded draw that looks at nothing else. Each fold's model is
+    rebalanced, scaled and fitted on the rows of all other folds only.
+    """
+    spark = design.sparkSession
+    genes = hash_rank(design.select("gene_id").distinct(), ["gene_id"], seed, "gene_folds")
+    genes = genes.select("gene_id", ((F.col("rank") - 1) % folds).cast("int").alias("fold"))
+    rows = cut_lineage(sampling.attach_split(design, genes), spark, "fold_rows")
+    scored = []
+    for fold in range(folds):
+        rest = cut_lineage(with_row_ids(rows.where(F.col("fold") != fold).drop("fold")), spark, "fold_training")
+        model = fit_logistic_model(run_smote_enn(rest, seed=seed)[0])
+        scored.append(rows.where(F.col("fold") == fold).select(
+            *SITE_KEY, "gene_id", "label", "fold", _design_score(model).alias("score")))
+    return functools.reduce(DataFrame.unionByName, scored)
+
+
+def cross_validate_by_gene(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Held-out scores of all sites; writes ``scores``, ``folds`` (curve areas), ``summary`` and ``threshold``."""
+    out_dir = out_dir or scratch_path(spark, "cross_validation")
+    cross_validated_scores(model_design_matrix(spark, base)).write.parquet(f"{out_dir}/scores")
+    scores = spark.read.parquet(f"{out_dir}/scores")
+    names = ["roc_auc", "average_precision"]
+    metrics._curve_summary(scores, ["fold"]).select("fold", *names).write.parquet(f"{out_dir}/folds")
+    spark.read.parquet(f"{out_dir}/folds").agg(
+        *(F.avg(name).alias(f"mean_{name}") for name in names),
+        *(F.stddev(name).alias(f"spread_{name}") for name in names)).write.parquet(f"{out_dir}/summary")
+    metrics.best_f1_threshold(scores).write.parquet(f"{out_dir}/threshold")
+    return scores
+
+
 def train_logistic_model(spark: SparkSession, base: str, out_dir: str | None = None
                          ) -> DataFrame:
     """The logistic job; writes model, test scores (CSV) and metrics under ``out_dir``."""
@@ -228,13 +275,8 @@ def train_logistic_model(spark: SparkSession, base: str, out_dir: str | None = N
     test_keys = sampling_split(spark, base).where(F.col("split") == "test")
     design = model_design_matrix(spark, base)
     test = design.join(test_keys.select(*SITE_KEY), SITE_KEY, "left_semi")
-    z = scaling.scale_array(F.col("features"), model.center, model.scale)
-    margin = F.lit(float(model.intercept))
-    for i, w in enumerate(model.coef):
-        margin = margin + z[i] * F.lit(float(w))
-    scored = cut_lineage(test.select(*SITE_KEY, "label", F.nanvl(
-        F.lit(1.0) / (F.lit(1.0) + F.exp(-margin)), F.lit(None).cast("double")).alias("score")),
-        spark, "logistic_test_scores")
+    scored = cut_lineage(test.select(*SITE_KEY, "label", _design_score(model).alias("score")),
+                         spark, "logistic_test_scores")
     best = metrics.best_f1_threshold(scored).collect()
     model.threshold = float(best[0]["threshold"]) if best else 0.5
     save_models(spark, [model], f"{out_dir}/model")

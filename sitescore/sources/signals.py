@@ -9,10 +9,15 @@ with the first failing rule, in this order: ``not_json``, ``bad_shape``,
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..schema import RAW_FEATURES, SIGNAL_SCHEMA
+from ..session import ship_package
 
 REASONS = ["not_json", "bad_shape", "bad_position", "duplicate_key", "no_reads", "bad_width"]
 N_VALUES = len(RAW_FEATURES)
@@ -108,20 +113,38 @@ def rejected_lines(classified: DataFrame) -> DataFrame:
         .select("line_id", "source_file", "line_no", "reason")
 
 
-def read_signal_text(spark: SparkSession, path: str, min_partitions: int | None = None
-                     ) -> DataFrame:
-    """Read gzipped (or plain) JSON-lines files into the ``signal_lines`` layout.
-
-    Gzip files are not splittable, so each file is one read task; numbering lines needs
-    the read order, which is the order within that task. Lines are then spread over
-    ``min_partitions`` partitions so parsing is not bound to the number of files.
+def signal_reads(classified: DataFrame) -> DataFrame:
+    """One row per valid line, transcript, position and k-mer with all its ``reads`` as an array."""
+    valid = classified.where(~F.col("blank") & F.col("reason").isNull())
+    positions = valid.select(F.explode("p").alias("transcript_id", "positions"))
+    kmers = positions.select("transcript_id", F.explode("positions").alias("position", "kmers"))
+    return kmers.select("transcript_id", F.col("position").cast("bigint").alias("transcript_position"),
+                        F.explode(F.map_values("kmers")).alias("reads"))
+
+
+def _number_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Number the lines of each file; a task reads whole files, each from its start."""
+    seen: dict[str, int] = {}
+    for batch in batches:
+        files = batch.column("source_file").dictionary_encode()
+        numbers, codes = np.empty(batch.num_rows, np.int64), files.indices.to_numpy()
+        for code, name in enumerate(files.dictionary.to_pylist()):
+            own = np.flatnonzero(codes == code)
+            numbers[own] = seen.get(name, 0) + np.arange(1, len(own) + 1)
+            seen[name] = int(numbers[own[-1]])
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(numbers)], ["source_file", "line", "line_no"])
+
+
+def read_signal_text(spark: SparkSession, path: str) -> DataFrame:
+    """Read gzipped JSON-lines files (``*.gz``, also in subfolders) into the ``signal_lines`` layout.
+
+    A gzip file can't be split, so one task decodes it as a stream and counts its lines on the way.
+    Lines are then dealt to all tasks, so that parsing isn't bound to the number of files.
     """
-    raw = spark.read.text(path).select(
-        F.input_file_name().alias("source_file"), F.col("value").alias("line"),
-        F.monotonically_increasing_id().alias("line_id"))
-    w = Window.partitionBy("source_file").orderBy("line_id")
-    numbered = raw.withColumn("line_no", F.row_number().over(w).cast("bigint"))
-    out = numbered.select("line_id", "source_file", "line_no", "line")
-    if min_partitions:
-        out = out.repartition(min_partitions, "line_id")
-    return out
+    ship_package(spark)
+    text = (spark.read.option("pathGlobFilter", "*.gz").option("recursiveFileLookup", True).text(path)
+            .select(F.input_file_name().alias("source_file"), F.col("value").alias("line")))
+    numbered = text.mapInArrow(_number_lines, "source_file string, line string, line_no long")
+    return (numbered.withColumn("line_id", F.monotonically_increasing_id())
+            .select("line_id", "source_file", "line_no", "line")
+            .repartition(F.xxhash64("source_file", "line_no")))

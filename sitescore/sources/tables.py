@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..schema import RAW_FEATURES
@@ -52,7 +52,30 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 
 #: Texts that stand for a missing value in CSV files.
-MISSING = ["", "NA", "N/A", "NULL", "null", "None"]
+MISSING = ["", "NA", "N/A", "NaN", "NULL", "null", "None"]
+
+
+def _cell(name: str, kind: str) -> Column:
+    """A CSV cell as its column's type; null if it is missing or doesn't parse.
+
+    Whole numbers may be written with a decimal point or an exponent, as programs do when a column
+    has gaps: ``123.0`` is 123. A number with a fraction is no whole number.
+    """
+    text = F.when(~F.trim(F.col(name)).isin(MISSING), F.col(name))
+    if kind not in ("int", "bigint"):
+        return text.try_cast(kind)
+    number = text.try_cast("decimal(38,10)")
+    return F.coalesce(text.try_cast(kind), F.when(number == F.floor(number), number).try_cast(kind))
+
+
+def unreadable_cells(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """How many cells of each column of a CSV file hold something that isn't of the column's type."""
+    cells = spark.read.option("header", True).csv(path)
+    columns = [c for c in TABLE_COLUMNS[name] if c in cells.columns]
+    bad = lambda c: ~F.trim(F.col(c)).isin(MISSING) & _cell(c, TABLE_COLUMNS[name][c]).isNull()
+    counts = cells.agg(*(F.count_if(bad(c)).alias(c) for c in columns))
+    return counts.select(F.inline(F.array(*(F.struct(F.lit(c).alias("column"), F.col(c).alias("n_cells"))
+                                            for c in columns)))).where("n_cells > 0")
 
 
 def read_csv_table(spark: SparkSession, path: str, name: str,
@@ -60,17 +83,18 @@ def read_csv_table(spark: SparkSession, path: str, name: str,
     """Scan a headed CSV file or folder (any file name, suffix or none) as table ``name``.
 
     Columns are bound by header name and cast to the table's types, so no inference pass
-    reads the data twice; a missing value or a cell that does not parse becomes null. Columns
+    reads the data twice; a missing value or a cell that does not parse becomes null
+    (``unreadable_cells`` counts the latter). Columns
     listed in ``optional`` may be absent from the file and then have the value given there.
     """
     df = spark.read.option("header", True).option("mode", "PERMISSIVE").csv(path)
     columns = TABLE_COLUMNS[name]
+    given = df.columns
     for c, value in optional.items():
-        if c not in df.columns:
+        if c not in given:
             df = df.withColumn(c, F.lit(value).cast(columns[c]))
-    df = df.select(*[
-        (F.when(~F.trim(F.col(c).cast("string")).isin(MISSING), F.col(c)).try_cast(columns[c]).alias(c)
-         if c in columns else F.col(c)) for c in df.columns])
+    df = df.select(*[_cell(c, columns[c]).alias(c) if c in columns and c in given else F.col(c)
+                     for c in df.columns])
     return bind_columns(df, columns, name)
 
 
