@@ -21,12 +21,15 @@ from pyspark.sql import DataFrame
 from sitescore.llm.text import chunks, map_arrow
 
 #: Elements whose text never shows on the page, or is no text.
-HIDDEN = ("script|style|noscript|template|svg|math|head|title|iframe|object|select|textarea|button"
-          "|canvas|audio|video")
+HIDDEN = ("script|style|noscript|template|svg|annotation|annotation-xml|head|title|iframe|object|select"
+          "|textarea|button|canvas|audio|video")
 #: Elements that don't end a block.
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt "
-    "ruby s samp small span strike strong sub sup time tt u var wbr input".split())
+    "ruby s samp small span strike strong sub sup time tt u var wbr input "
+    # Formulas.
+    "math semantics mrow mi mn mo ms mtext mspace msup msub msubsup mfrac msqrt mroot mover munder "
+    "munderover mmultiscripts mtable mtr mtd mstyle mpadded mphantom menclose mfenced".split())
 #: Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that can't hold blocks: the next block ends them.
@@ -41,6 +44,8 @@ BOILERPLATE_NAMES = frozenset(
     "modal overlay newsletter subscribe subscription signup login search form share sharing social "
     "comment comments commentlist reply replies respond disqus discussion pagination pager toolbar "
     "contentinfo complementary".split())
+#: Boilerplate names that an article's own sections have too. Inside an article they decide nothing.
+SECTION_NAMES = frozenset("discussion related search legal notice alert form share sharing social".split())
 
 #: Prices of a label in favour of content: a base, then what a block or its container adds.
 BASE_PRICE = -1.0
@@ -73,6 +78,8 @@ def _hint(tag: str, attributes: str, outer: float) -> float:
     if attributes:
         for groups in _NAMES.findall(attributes):
             names.update(_WORD.findall("".join(groups).lower()))
+    if outer > 0:
+        names -= SECTION_NAMES
     if tag in BOILERPLATE_TAGS:
         # An article's own header holds its title.
         return outer if tag == "header" and outer > 0 else BOILERPLATE_CONTAINER
@@ -147,36 +154,41 @@ def cut(prices: list[float], edges: list[tuple[int, int, float]]) -> list[bool]:
     """Which nodes lie on the source's side of a minimum cut.
 
     A node's price is its capacity from the source, or if negative to the sink. ``edges`` have
-    one capacity for both directions. Flow is pushed along shortest paths until none is left.
+    one capacity for both directions. Each node pushes its flow to the nearest node that takes
+    some. Once none can be reached, all that it does reach is the source's, and is left alone.
     """
     spare = list(prices)
     links: list[dict[int, float]] = [{} for _ in prices]
     for left, right, capacity in edges:
         links[left][right] = links[left].get(right, 0.0) + capacity
         links[right][left] = links[right].get(left, 0.0) + capacity
-    while True:
-        came = {node: -1 for node, value in enumerate(spare) if value > 1e-9}
-        queue, end = deque(came), -1
-        while queue and end < 0:
-            node = queue.popleft()
-            for other, capacity in links[node].items():
-                if capacity > 1e-9 and other not in came:
-                    came[other] = node
-                    if spare[other] < -1e-9:
-                        end = other
-                        break
-                    queue.append(other)
-        if end < 0:
-            return [node in came for node in range(len(prices))]
-        path = [end]
-        while came[path[-1]] >= 0:
-            path.append(came[path[-1]])
-        flow = min(spare[path[-1]], -spare[end], *(links[b][a] for a, b in zip(path, path[1:])))
-        spare[path[-1]] -= flow
-        spare[end] += flow
-        for a, b in zip(path, path[1:]):
-            links[b][a] -= flow
-            links[a][b] += flow
+    kept = [False] * len(prices)
+    for source in range(len(prices)):
+        while spare[source] > 1e-9 and not kept[source]:
+            came, queue, end = {source: -1}, deque([source]), -1
+            while queue and end < 0:
+                node = queue.popleft()
+                for other, capacity in links[node].items():
+                    if capacity > 1e-9 and other not in came and not kept[other]:
+                        came[other] = node
+                        if spare[other] < -1e-9:
+                            end = other
+                            break
+                        queue.append(other)
+            if end < 0:
+                for node in came:
+                    kept[node] = True
+                break
+            path = [end]
+            while came[path[-1]] >= 0:
+                path.append(came[path[-1]])
+            flow = min(spare[source], -spare[end], *(links[b][a] for a, b in zip(path, path[1:])))
+            spare[source] -= flow
+            spare[end] += flow
+            for a, b in zip(path, path[1:]):
+                links[b][a] -= flow
+                links[a][b] += flow
+    return kept
 
 
 def main_text(page: str) -> str:
