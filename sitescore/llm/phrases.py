@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -44,6 +45,8 @@ PART[[*b" \t"]] = True
 FILTER_BITS = 27
 #: Phrases of one trie: bounds what is broadcast at once.
 TRIE_PHRASES = 1_000_000
+#: Phrases whose counts travel together.
+PART_PHRASES = 1024
 #: Hashes that a task holds before it counts them.
 HELD = 1 << 21
 
@@ -295,9 +298,22 @@ def _count_phrases(batches, trie: Trie, longest: int):
     counts = 0
     for words, _ in _language_chunks(batches):
         counts = counts + trie.count(words, longest)
-    found = np.flatnonzero(counts)
-    yield pa.RecordBatch.from_arrays([pa.array(trie.hashes[found].view(np.int64)),
-                                      pa.array(np.atleast_1d(counts)[found])], ["hash", "number"])
+    # One row for many phrases: a row for each would make more rows than the text has words.
+    for part, at in enumerate(range(0, len(trie.hashes), PART_PHRASES)):
+        own = np.broadcast_to(counts, len(trie.hashes))[at:at + PART_PHRASES]
+        if own.any():
+            yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([own.tobytes()], pa.binary())],
+                                             ["part", "counts"])
+
+
+def _sum_counts(hashes: np.ndarray):
+    """A function of one part's counts from all tasks, which gives the total of each phrase."""
+    def add(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        total = sum(np.frombuffer(counts, np.int64) for counts in rows["counts"])
+        at = key[0] * PART_PHRASES
+        return pd.DataFrame({"hash": hashes[at:at + PART_PHRASES].view(np.int64), "number": total})
+
+    return add
 
 
 def _counted(texts: DataFrame, candidates: DataFrame, longest: int) -> DataFrame:
@@ -309,9 +325,9 @@ def _counted(texts: DataFrame, candidates: DataFrame, longest: int) -> DataFrame
         own = dealt.where(F.col("trie") == number).toArrow()
         words = np.stack([own.column(name).to_numpy() for name in _places(longest)], axis=1)
         trie = build_trie(words.view(np.uint64), own.column("hash").to_numpy().view(np.uint64))
-        counts = map_arrow(texts, _count_phrases, "hash long, number long", trie=trie, longest=longest)
-        parts.append(cut_lineage(counts.groupBy("hash").agg(F.sum("number").alias("number")),
-                                 texts.sparkSession, "phrase-counts"))
+        counts = map_arrow(texts, _count_phrases, "part int, counts binary", trie=trie, longest=longest)
+        counts = counts.groupBy("part").applyInPandas(_sum_counts(trie.hashes), "hash long, number long")
+        parts.append(cut_lineage(counts, texts.sparkSession, "phrase-counts"))
     return reduce(DataFrame.unionByName, parts)
 
 
