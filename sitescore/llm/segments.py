@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 
 #: Pieces kept by a worker. The first ones are mostly the frequent ones; later ones are encoded
 #: each time once so many are kept, which costs time, not results.
-KEPT_PIECES = 1_000_000
+KEPT_PIECES = 500_000
 #: Longer pieces are encoded each time, so that the memory stays bounded in bytes.
 KEPT_LENGTH = 64
 
