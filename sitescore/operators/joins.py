@@ -23,3 +23,18 @@ def restrict_to_groups(df: DataFrame, groups: DataFrame, key: str = "gene_id") -
     """Rows of ``df`` whose ``key`` is among the non-null keys of ``groups``, each once."""
     keys = groups.select(key).where(F.col(key).isNotNull()).distinct()
     return df.join(broadcast_if_small(keys), key, "left_semi").select(*df.columns)
+
+
+def join_groups(rows: DataFrame, groups: DataFrame, keys: list[str], size: str,
+                hot_rows: int = 1_000_000) -> DataFrame:
+    """Inner join of ``rows`` with ``groups``, which has one row per key with its number of rows ``size``.
+
+    Keys with more than ``hot_rows`` rows are at most one for that many rows. They are broadcast, so
+    the rows of a hot key stay spread over the tasks that read them.
+    """
+    hot = groups.where(F.col(size) > hot_rows)
+    if hot.isEmpty():
+        return rows.join(groups, keys)
+    others = rows.join(F.broadcast(hot.select(*keys)), keys, "left_anti").join(
+        groups.where(F.col(size) <= hot_rows), keys)
+    return others.unionByName(rows.join(F.broadcast(hot), keys))

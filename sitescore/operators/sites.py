@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ..schema import RAW_FEATURES, SAMPLE_SITE_KEY, SITE_KEY
 
 
-def _null_nan(c: str) -> Column:
+def null_nan(c: str) -> Column:
     return F.nanvl(F.col(c), F.lit(None).cast("double"))
 
 
@@ -24,7 +24,7 @@ def normalized_sequence(c: Column) -> Column:
 
 def feature_means(features=RAW_FEATURES) -> list[Column]:
     """Mean of the non-null, non-NaN values of each feature; null when there are none."""
-    return [F.avg(_null_nan(c)).alias(c) for c in features]
+    return [F.avg(null_nan(c)).alias(c) for c in features]
 
 
 def aggregate_sample_sites(reads: DataFrame) -> DataFrame:
