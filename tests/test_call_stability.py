@@ -116,7 +116,7 @@ def test_switching_models_back_exchanges_gained_and_lost(spark):
     assert {"both", "gained", "lost"} <= set(there.values())
     exchanged = {"gained": "lost", "lost": "gained"}
     back = {tuple(row[1:4]): row["change"] for row in calls_of_two_models(sites, new, [old], 0.5).collect()}
-    assert back == {site: exchanged.get(change, change) for (model_id, *site), change in there.items() if model_id == 2}
+    assert back == {tuple(site): exchanged.get(change, change) for (model_id, *site), change in there.items() if model_id == 2}
     assert calls_of_two_models(sites, old, []).count() == 0
 
 
