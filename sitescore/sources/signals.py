@@ -69,9 +69,11 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     bad_width = _levels(F.col("p"), lambda km: F.exists(
         F.map_values(km), lambda reads: F.exists(reads, lambda r: F.size(r) != N_VALUES)))
 
-    staged = lines.select("*", (~line.rlike(r"\S") | line.isNull()).alias("blank"),
-                          p.alias("p"), json_ok.alias("_json_ok"),
-                          line.rlike(_QUOTED_ARRAY_VALUE).alias("_quoted"))
+    # Generated columns are computed once for each line. Plain ones would be parsed anew by every rule
+    # that a filter on the reason tests.
+    staged = lines.select("*", F.inline(F.array(F.struct(
+        (~line.rlike(r"\S") | line.isNull()).alias("blank"), p.alias("p"), json_ok.alias("_json_ok"),
+        line.rlike(_QUOTED_ARRAY_VALUE).alias("_quoted")))))
     reason = (
         F.when(F.col("blank"), F.lit(None).cast("string"))
         .when(~F.col("_json_ok"), "not_json")
