@@ -31,13 +31,16 @@ def labelled_signal_rows(spark: SparkSession, base: str) -> DataFrame:
 
 def split_genes(spark: SparkSession, base: str, test_fraction: float = SVM_TEST_FRACTION,
                 seed: int = SEED) -> DataFrame:
-    return sampling.split_groups(labelled_signal_rows(spark, base), test_fraction, seed,
-                                 "svm_split")
+    genes = cut_lineage(labelled_signal_rows(spark, base).select("gene_id").distinct(), spark, "genes")
+    return sampling.split_groups(genes, test_fraction, seed, "svm_split")
 
 
 def marked_signal_rows(spark: SparkSession, base: str, seed: int = SEED, splits: str | None = None) -> DataFrame:
-    """Labelled signal sites with their side of the stored gene split; ``splits`` is that table's folder."""
-    rows = labelled_signal_rows(spark, base)
+    """Labelled signal sites with their side of the stored gene split; ``splits`` is that table's folder.
+
+    The sites are written first: splits, ranks and folds read them several times, the signal lines once.
+    """
+    rows = cut_lineage(labelled_signal_rows(spark, base), spark, "labelled_signal_rows")
     return sampling.attach_split(rows, gene_split(splits or scratch_path(spark, "gene-splits"), rows,
                                                   SVM_TEST_FRACTION, seed))
 
@@ -56,7 +59,8 @@ def gene_overlap_audit(spark: SparkSession, base: str) -> DataFrame:
 
 
 def shuffled_negative_rank(spark: SparkSession, base: str, seed: int = SEED) -> DataFrame:
-    negatives = label_signal_sites(spark, base).where(F.col("label") == 0)
+    negatives = cut_lineage(label_signal_sites(spark, base).where(F.col("label") == 0)
+                            .select(*ROW_ID), spark, "negatives")
     ranked = sampling.shuffle_rank(negatives, ROW_ID, seed, "negatives")
     return ranked.select("line_id", "transcript_id", "transcript_position", "gene_id", "rank")
 

@@ -7,7 +7,7 @@ import json
 import numpy as np
 import pytest
 
-from sitescore.plans import signals
+from sitescore.plans import sampling, signals
 
 
 @pytest.fixture(scope="module")
@@ -35,3 +35,9 @@ def test_rules_share_one_parse_of_a_line(spark, base):
     sites = signals.parsed_signal_sites(spark, base)
     assert _plan(sites).count("from_json(") == 2  # the nested map, and the check for one whole value
     assert sites.count() == 240
+
+
+def test_tuning_sample_reads_written_sites(spark, base):
+    rows = sampling.tuning_sample(spark, base, n=50)
+    assert "from_json(" not in _plan(rows)
+    assert {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}[0] == 50
