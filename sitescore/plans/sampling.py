@@ -90,7 +90,7 @@ def tuning_sample(spark: SparkSession, base: str, n: int = 5000) -> DataFrame:
 
 
 def stratified_folds(spark: SparkSession, base: str, k: int = 5, seed: int = SEED) -> DataFrame:
-    rows = tuning_sample(spark, base)
+    rows = cut_lineage(tuning_sample(spark, base), spark, "tuning_sample")
     folded = sampling.stratified_folds(rows, ["line_id", "transcript_id",
                                               "transcript_position", "gene_id"], k, seed)
     return folded.select("line_id", "transcript_id", "transcript_position", "label", "fold")

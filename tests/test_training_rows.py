@@ -41,3 +41,10 @@ def test_tuning_sample_reads_written_sites(spark, base):
     rows = sampling.tuning_sample(spark, base, n=50)
     assert "from_json(" not in _plan(rows)
     assert {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}[0] == 50
+
+
+def test_folds_are_dealt_from_a_written_sample(spark, base):
+    folds = sampling.stratified_folds(spark, base)
+    assert _plan(folds).count("Relation [") == 1  # the sample itself, not the sites it was drawn from
+    sizes = [r["count"] for r in folds.where("label = 1").groupBy("fold").count().collect()]
+    assert len(sizes) == 5 and max(sizes) - min(sizes) <= 1
