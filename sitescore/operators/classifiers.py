@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from ..session import ship_package
 from ..sources.models import SavedModel
 from .ranking import seeded_hash
-from .solvers import ModelSpec, fit_models, identity_with_bias, training_frame
+from .solvers import ModelSpec, fit_hinge_models, fit_models, identity_with_bias, training_frame
 
 DEFAULT_LANDMARKS = 256
 
@@ -176,7 +176,7 @@ def fit_calibrated_rbf(rows: DataFrame, x_col: str, names: list[str], c: float,
     data = training_frame(rows, x_col, fold_col="fold")
     full = rbf_spec(fmap, c, weights)
     per_fold = {f: rbf_spec(fmap, c, weights, exclude_fold=f) for f in range(folds)}
-    fit_models(data, [full, *per_fold.values()], max_iter=20, tol=1e-7)
+    fit_hinge_models(data, [full, *per_fold.values()], max_iter=20, tol=1e-7)
     oof = out_of_fold_margins(data, per_fold)
     a, b, _, _ = fit_platt(oof)
     data.unpersist()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from sitescore.operators import classifiers, solvers
 
@@ -102,3 +103,22 @@ def test_parts_summed_on_executors_give_the_same_step(spark, monkeypatch):
     many = solvers._evaluate(data, 9, [spec], [0], start, [0.0])[0]
     assert all(np.allclose(a, b, rtol=1e-12) for a, b in zip(few, many))
     data.unpersist()
+
+
+def _kernel_rows(spark, n=1500):
+    draw = np.random.default_rng(4)
+    x = draw.normal(size=(n, 3))
+    y = ((x ** 2).sum(1) + draw.normal(size=n) > 3).astype(int)
+    return _frame(spark, x, y), x
+
+
+def test_kernel_fit_from_a_sample_ends_on_all_rows(spark):
+    rows, x = _kernel_rows(spark)
+    fmap = classifiers.nystrom_map(x[:40], 0.3)
+    data = solvers.training_frame(rows, "x")
+    losses = []
+    for start_rows in (200, 20_000):
+        spec = classifiers.rbf_spec(fmap, 10.0, None)
+        solvers.fit_hinge_models(data, [spec], max_iter=60, start_rows=start_rows)
+        losses.append(spec.history[-1])
+    assert losses[0] == pytest.approx(losses[1], rel=1e-3)
