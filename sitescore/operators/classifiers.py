@@ -208,7 +208,7 @@ def grid_search(rows: DataFrame, x_col: str, dim: int, cs=(1.0, 10.0, 100.0),
                 for g in gammas:
                     index[("rbf", c, g, f)] = len(specs)
                     specs.append(rbf_spec(maps[g], c, None, exclude_fold=f))
-    fit_models(data, specs, max_iter=15, tol=1e-6)
+    fit_hinge_models(data, specs, max_iter=15, tol=1e-6)
     thetas = [s.theta for s in specs]
     fmaps = [s.feature_map for s in specs]
     fold_of = [s.exclude_fold for s in specs]

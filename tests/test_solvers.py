@@ -122,3 +122,15 @@ def test_kernel_fit_from_a_sample_ends_on_all_rows(spark):
         solvers.fit_hinge_models(data, [spec], max_iter=60, start_rows=start_rows)
         losses.append(spec.history[-1])
     assert losses[0] == pytest.approx(losses[1], rel=1e-3)
+
+
+def test_grid_search_needs_few_passes(spark, monkeypatch):
+    rows, _ = _kernel_rows(spark, 400)
+    passes, evaluate = [], solvers._evaluate
+    monkeypatch.setattr(solvers, "_evaluate", lambda *args: passes.append(1) or evaluate(*args))
+    folded = rows.withColumn("fold", (F.rand(1) * 5).cast("int"))
+    table = classifiers.grid_search(folded, "x", 3, cs=(1.0, 10.0), gammas=(0.1, 0.3), landmarks=40)
+    assert len(passes) <= 16  # the narrowest hinge only; wider ones are done on the sample
+    assert table["best"].sum() == 1 and table[table["best"]].iloc[0]["kernel"] == "rbf"
+    linear = table[table["kernel"] == "linear"]
+    assert linear.groupby("c")["mean_accuracy"].nunique().eq(1).all()
