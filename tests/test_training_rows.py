@@ -7,7 +7,8 @@ import json
 import numpy as np
 import pytest
 
-from sitescore.plans import sampling, signals
+from sitescore.operators import solvers
+from sitescore.plans import sampling, signals, training
 
 
 @pytest.fixture(scope="module")
@@ -48,3 +49,13 @@ def test_folds_are_dealt_from_a_written_sample(spark, base):
     assert _plan(folds).count("Relation [") == 1  # the sample itself, not the sites it was drawn from
     sizes = [r["count"] for r in folds.where("label = 1").groupBy("fold").count().collect()]
     assert len(sizes) == 5 and max(sizes) - min(sizes) <= 1
+
+
+def test_support_vector_models_are_compared_on_the_same_rows(spark, base, monkeypatch):
+    passes, evaluate = [], solvers._evaluate
+    monkeypatch.setattr(solvers, "_evaluate", lambda *args: passes.append(len(args[3])) or evaluate(*args))
+    table = {r["model_name"]: r for r in training.train_svm_models(spark, base, n=100).collect()}
+    assert set(table) == {"first_slice", "last_slice"}
+    assert len({r["tn"] + r["fp"] + r["fn"] + r["tp"] for r in table.values()}) == 1
+    assert all(r["roc_auc"] > 0.9 for r in table.values())
+    assert passes.count(6) <= 4  # six models each, all on rows that fit in the first sample
