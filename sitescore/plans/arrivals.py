@@ -107,11 +107,14 @@ def run_resumable_scoring(lines: DataFrame, model: SavedModel, out_dir: str,
 
 
 def resume_signal_scoring(spark: SparkSession, base: str) -> DataFrame:
-    """Run the resumable scorer, stopping after its first job, then resume to the end."""
+    """Run the resumable scorer, stopping after its first file, then resume to the end.
+
+    The rest is scored many files to a job, so that a job has work for all executors.
+    """
     out = scratch_path(spark, "resume_scoring")
     lines = read_table(spark, base, "signal_lines")
     model = deployed_model(spark, base)
     run_resumable_scoring(lines, model, out, files_per_job=1, max_jobs=1)
-    run_resumable_scoring(lines, model, out, files_per_job=1)
+    run_resumable_scoring(lines, model, out)
     return spark.read.parquet(f"{out}/scores").select(
         "line_id", "transcript_id", "transcript_position", "score")

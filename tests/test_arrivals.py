@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from sitescore.plans import arrivals
+from sitescore.schema import RAW_FEATURES
+from sitescore.sources.models import SavedModel, save_models
 
 
 def _brute_force(files: list[list[tuple]]) -> dict:
@@ -98,3 +102,19 @@ def test_audit_matches_brute_force_on_odd_tables(spark, data_root):
                               table.column("read_time").to_pylist())))
     got = _collect(arrivals.late_read_audit(spark, base))
     _close(got, _brute_force(files))
+
+
+def test_resumed_scoring_takes_many_files_to_a_job(spark, tmp_path, monkeypatch):
+    # Made-up lines, one to a file, and a made-up model.
+    lines = [(i, f"{i}.json.gz", 1, json.dumps({"T": {str(i): {"GGACT": [[float(i)] * 9]}}})) for i in range(6)]
+    spark.createDataFrame(lines, "line_id long, source_file string, line_no long, line string") \
+        .write.parquet(f"{tmp_path}/signal_lines.parquet")
+    model = SavedModel(model_id=1, model_name="made_up", kind="rbf_svm", features=list(RAW_FEATURES), intercept=0.1,
+                       threshold=0.5, gamma=0.1, platt_a=-1.0, platt_b=0.0, dual_coef=np.ones(1),
+                       vectors=np.zeros((1, 9)), deployed=True)
+    save_models(spark, [model], str(tmp_path))
+    jobs, classify = [], arrivals.classify_lines
+    monkeypatch.setattr(arrivals, "classify_lines", lambda rows: jobs.append(1) or classify(rows))
+    scores = arrivals.resume_signal_scoring(spark, str(tmp_path)).collect()
+    assert sorted(r["line_id"] for r in scores) == list(range(6))
+    assert len(jobs) == 2  # the first file, and all others
