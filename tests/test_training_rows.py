@@ -9,6 +9,7 @@ import pytest
 
 from sitescore.operators import solvers
 from sitescore.plans import sampling, signals, training
+from sitescore.schema import RAW_FEATURES
 
 
 @pytest.fixture(scope="module")
@@ -25,6 +26,11 @@ def base(spark, tmp_path_factory) -> str:
         .write.parquet(f"{folder}/signal_lines.parquet")
     spark.createDataFrame(labels, "gene_id string, transcript_id string, transcript_position long, label int") \
         .write.parquet(f"{folder}/site_labels.parquet")
+    reads = [(1, f"T{i}", i, "GGACT", f"G{i}", None, *(float(i % 3),) * 9) for i in range(12)]
+    spark.createDataFrame(reads, "sample_id long, transcript_id string, transcript_position long, sequence string, "
+                                 "gene_id string, read_time timestamp, "
+                          + ", ".join(f"{name} double" for name in RAW_FEATURES)) \
+        .write.parquet(f"{folder}/sample_reads.parquet")
     return folder
 
 
@@ -59,3 +65,12 @@ def test_support_vector_models_are_compared_on_the_same_rows(spark, base, monkey
     assert len({r["tn"] + r["fp"] + r["fn"] + r["tp"] for r in table.values()}) == 1
     assert all(r["roc_auc"] > 0.9 for r in table.values())
     assert passes.count(6) <= 4  # six models each, all on rows that fit in the first sample
+
+
+def test_trained_model_scores_all_sample_sites_after_few_passes(spark, base, monkeypatch):
+    passes, evaluate = [], solvers._evaluate
+    monkeypatch.setattr(solvers, "_evaluate", lambda *args: passes.append(len(args[3])) or evaluate(*args))
+    scores = training.train_save_and_score(spark, base, n=100).collect()
+    assert passes.count(6) <= 4
+    assert len(scores) == 12 and all(0 <= r["score"] <= 1 for r in scores)
+    assert len({r["margin"] for r in scores}) == 3  # equal means, equal margins
