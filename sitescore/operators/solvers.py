@@ -105,11 +105,13 @@ def _row_sums(spec: ModelSpec, phi, target, w, theta, delta) -> tuple[float, np.
     return float(np.dot(w, loss)), phi.T @ (w * g1), (near * curvature[curved, None]).T @ near
 
 
-def _row_slopes(spec: ModelSpec, phi, target, w, theta, direction, delta) -> np.ndarray:
-    """Slope of the loss along ``direction`` after each of ``STEPS``, without the penalty."""
-    margin, change = phi @ theta, phi @ direction
-    return np.array([np.dot(w * _row_loss(spec, margin + step * change, target, delta)[1], change)
-                     for step in STEPS])
+def _row_slopes(phi, target, w, theta, direction, delta) -> np.ndarray:
+    """Slope of a hinge loss along ``direction`` after each of ``STEPS``, without the penalty."""
+    sign = 2.0 * target - 1.0
+    margin, change = (phi @ np.column_stack([theta, direction])).T * sign
+    # Of all that a row's loss consists of, a search along a line needs the first derivative only.
+    lack, gain, pull = (1.0 - margin) / delta, change / delta, -w * change
+    return np.array([np.dot(pull, np.clip(lack - step * gain, 0.0, 1.0)) for step in STEPS])
 
 
 def _features(batches, specs: list[ModelSpec], active: list[int]):
@@ -130,8 +132,8 @@ def _partial_slopes(specs: list[ModelSpec], active: list[int], thetas: list[np.n
                     directions: list[np.ndarray], deltas: list[float]):
     def run(batches):
         slopes = np.zeros((len(active), len(STEPS)))
-        for j, spec, phi, target, w in _features(batches, specs, active):
-            slopes[j] += _row_slopes(spec, phi, target, w, thetas[j], directions[j], deltas[j])
+        for j, _, phi, target, w in _features(batches, specs, active):
+            slopes[j] += _row_slopes(phi, target, w, thetas[j], directions[j], deltas[j])
         yield pd.DataFrame({"slopes": [slopes.tobytes()]})
     return run
 
@@ -329,7 +331,7 @@ def _start_on_sample(data: DataFrame, specs: list[ModelSpec], start_rows: int, m
                     _add_penalty(spec, sums, thetas[0])
                     return [sums]
                 _descend([spec], sums_at, lambda _, thetas, directions, deltas: [_row_slopes(
-                    spec, phi, target, w, thetas[0], directions[0], deltas[0])], max_iter, tol, START_ITER)
+                    phi, target, w, thetas[0], directions[0], deltas[0])], max_iter, tol, START_ITER)
                 yield pd.DataFrame({"id": [number], "theta": [spec.theta.tobytes()]})
     ship_package(spark)
     fitted = spark.range(0, len(specs), 1, len(specs)).mapInPandas(run, "id long, theta binary").collect()

@@ -134,3 +134,14 @@ def test_grid_search_needs_few_passes(spark, monkeypatch):
     assert table["best"].sum() == 1 and table[table["best"]].iloc[0]["kernel"] == "rbf"
     linear = table[table["kernel"] == "linear"]
     assert linear.groupby("c")["mean_accuracy"].nunique().eq(1).all()
+
+
+def test_slopes_along_a_line_need_no_losses(monkeypatch):
+    draw = np.random.default_rng(6)
+    phi, target, w = draw.normal(size=(300, 4)), draw.integers(0, 2, 300).astype(float), draw.random(300)
+    theta, direction = draw.normal(size=(2, 4))
+    spec = solvers.ModelSpec(dim=4, feature_map=solvers.identity_with_bias, loss="hinge")
+    want = [solvers._row_sums(spec, phi, target, w, theta + step * direction, 0.3)[1] @ direction
+            for step in solvers.STEPS]
+    monkeypatch.setattr(solvers, "_row_loss", None)
+    assert np.allclose(solvers._row_slopes(phi, target, w, theta, direction, 0.3), want)
