@@ -45,10 +45,10 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     """Attach ``blank``, parsed ``p`` and ``reason`` (null for valid lines) to every line."""
     line = F.col("line")
     strict = {"allowSingleQuotes": "false"}
-    p = F.from_json(line, SIGNAL_SCHEMA, strict)
     # The parser stops after a first value. As an element of an array the line must be one whole.
-    elements = F.from_json(F.concat(F.lit("["), line, F.lit(",{}]")), "array<string>", strict)
-    json_ok = F.coalesce(F.size(elements) == 2, F.lit(False)) & ~line.rlike(_INFINITE)
+    whole = F.concat(F.lit("["), line, F.lit(",{}]"))
+    elements = lambda kind: F.from_json(whole, f"array<{kind}>", strict)
+    finite = ~line.rlike(_INFINITE)
 
     def bad_structure(pp: Column) -> Column:
         return (
@@ -70,10 +70,12 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         F.map_values(km), lambda reads: F.exists(reads, lambda r: F.size(r) != N_VALUES)))
 
     # Generated columns are computed once for each line. Plain ones would be parsed anew by every rule
-    # that a filter on the reason tests.
+    # that a filter on the reason tests. Only lines of another shape are parsed again, to see if they are JSON.
     staged = lines.select("*", F.inline(F.array(F.struct(
-        (~line.rlike(r"\S") | line.isNull()).alias("blank"), p.alias("p"), json_ok.alias("_json_ok"),
-        line.rlike(_QUOTED_ARRAY_VALUE).alias("_quoted")))))
+        (~line.rlike(r"\S") | line.isNull()).alias("blank"), elements(SIGNAL_SCHEMA).alias("_typed"),
+        finite.alias("_finite"), line.rlike(_QUOTED_ARRAY_VALUE).alias("_quoted")))))
+    is_json = F.when(F.size("_typed") == 2, True).otherwise(F.coalesce(F.size(elements("string")) == 2, F.lit(False)))
+    staged = staged.withColumn("p", F.get("_typed", F.lit(0))).withColumn("_json_ok", F.col("_finite") & is_json)
     reason = (
         F.when(F.col("blank"), F.lit(None).cast("string"))
         .when(~F.col("_json_ok"), "not_json")
@@ -82,7 +84,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         .when(duplicate, "duplicate_key")
         .when(no_reads, "no_reads")
         .when(bad_width, "bad_width"))
-    return staged.withColumn("reason", reason).drop("_json_ok", "_quoted")
+    return staged.withColumn("reason", reason).drop("_json_ok", "_quoted", "_typed", "_finite")
 
 
 def site_rows(classified: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:

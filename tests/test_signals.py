@@ -82,3 +82,16 @@ def test_stage_counts_obey_their_laws(spark, medium):
     assert got["labelled_rows"] >= got["site_rows"]
     assert got["rejected_lines"] == signals.signal_line_rejects(spark, medium).count()
     assert got["site_rows"] == signals.ingest_signal_lines(spark, medium).count()
+
+
+def test_a_line_of_the_right_shape_is_parsed_once(spark):
+    good = '{"T":{"1":{"ACGTA":[[1,2,3,4,5,6,7,8,9]]}}}'
+    # Made up for this test: damaged lines, some with a whole record at the start.
+    lines = [good, good + " x", good + good, good + ",", '{"T":{"1":4}}', '{"T":{"1":4}} y', "{}],[{}", "[]"]
+    frame = spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "line_id long, line string")
+    classified = classify_lines(frame)
+    assert [row.reason for row in classified.orderBy("line_id").collect()] == [
+        None, "not_json", "not_json", "not_json", "bad_shape", "not_json", "not_json", "bad_shape"]
+    generated = [line for line in classified._jdf.queryExecution().optimizedPlan().toString().split("\n")
+                 if "Generate" in line or "inline" in line]
+    assert generated and all(line.count("from_json") <= 1 for line in generated)
