@@ -9,8 +9,12 @@ wanted similarity still meet.
 
 Registers are grouped into bands. Texts that agree in a whole band share a bucket; each bucket has a
 leader with which all others are compared, on all runs of both texts. Linked texts, and what links to
-them, form a class, within which nothing more is compared. Texts in buckets with several classes are
-dealt anew by further registers and get new leaders, until no such bucket is left.
+them, form a class, within which nothing more is compared. After a few leaders most copies are in classes.
+
+What is still apart is found exactly. All runs have one order, common ones last. Of two texts of the wanted
+similarity, the first runs of one, as many as it may have alone and one more, hold one of the first runs of
+the other. So all texts of different classes that share such a run are compared, and no near pair is lost.
+Sketches of the sets spare most comparisons: they never differ in more bits than the sets do in runs.
 """
 
 from __future__ import annotations
@@ -27,9 +31,10 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS = 25
 BAND_ROWS = 5
-#: Further registers by which open buckets are dealt in each round, and in how many ways at once.
-#: The last entry is repeated.
-ROUNDS = ((2, 4), (2, 2), (4, 1))
+#: So many leaders of each bucket are compared with its members before the exact search for the rest.
+LEADERS = 3
+#: 64-bit numbers in a text's sketch.
+SKETCH_WORDS = 16
 
 #: Occurrences of all runs are counted in so many cells.
 CELL_BITS = 18
@@ -96,6 +101,20 @@ def signatures(hashes: np.ndarray, owner: np.ndarray, weights: np.ndarray, texts
     return winner.reshape(texts, registers)
 
 
+def sketches(short: np.ndarray, owner: np.ndarray, texts: int) -> np.ndarray:
+    """For each text, bits that tell whether an odd number of its shingles fell on them."""
+    found = np.zeros((texts, SKETCH_WORDS), np.uint64)
+    place = short.astype(np.uint64) % np.uint64(64 * SKETCH_WORDS)
+    np.bitwise_xor.at(found, (owner, (place >> np.uint64(6)).astype(np.int64)),
+                      np.uint64(1) << (place & np.uint64(63)))
+    return found
+
+
+def _long_lists(values: np.ndarray) -> pa.Array:
+    return (pa.FixedSizeListArray.from_arrays(pa.array(values.view(np.int64).ravel()), values.shape[1])
+            .cast(pa.list_(pa.int64())))
+
+
 def _sign_batches(batches, bands: int, rows_each: int, common: np.ndarray):
     seen: set[int] = set()
     for rows, texts in chunks(batches):
@@ -114,14 +133,13 @@ def _sign_batches(batches, bands: int, rows_each: int, common: np.ndarray):
             keys = mix(keys * BASE + found[:, row::rows_each])
         keys += np.arange(bands, dtype=np.uint64)
         ends = np.cumsum(np.bincount(owner, minlength=len(texts)))[:-1]
-        short = pa.array((hashes >> np.uint64(32)).astype(np.uint32).view(np.int32))
+        short = (hashes >> np.uint64(32)).astype(np.uint32)
+        ordered = pa.array(short[np.lexsort((short, weights < 1, owner))].view(np.int32))  # common runs last
         ends = np.concatenate([[0], ends, [len(hashes)]]).astype(np.int32)
         yield pa.RecordBatch.from_arrays(
             [rows.column("text_id"),
-             pa.FixedSizeListArray.from_arrays(pa.array(keys.view(np.int64).ravel()), bands)
-             .cast(pa.list_(pa.int64())),
-             pa.array([x.tobytes() for x in found.astype(np.uint8)], pa.binary()),
-             pa.ListArray.from_arrays(pa.array(ends), short)], ["text_id", "keys", "marks", "shingles"])
+             _long_lists(keys), _long_lists(sketches(short, owner, len(texts))),
+             pa.ListArray.from_arrays(pa.array(ends), ordered)], ["text_id", "keys", "sketch", "shingles"])
 
 
 def _verify(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
@@ -134,17 +152,6 @@ def _verify(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     return pairs.join(left, "low").join(right, "high").select("low", "high", near.alias("near"))
 
 
-def _deal(members: DataFrame, signed: DataFrame, turn: int) -> DataFrame:
-    """Split buckets by further registers, in several ways at once."""
-    registers, ways = ROUNDS[min(turn, len(ROUNDS)) - 1]
-    marks = signed.select("text_id", "marks").dropDuplicates(["text_id"])
-    draw = np.random.default_rng(turn)
-    places = [draw.choice(BANDS * BAND_ROWS, registers, replace=False).tolist() for _ in range(ways)]
-    buckets = F.array(*(F.xxhash64("bucket", F.lit(way), *(F.substring("marks", place + 1, 1) for place in own))
-                        for way, own in enumerate(places)))
-    return members.join(marks, "text_id").select("text_id", F.explode(buckets).alias("bucket"))
-
-
 def _open(members: DataFrame, classes: DataFrame) -> DataFrame:
     """Members of buckets that have more than one class."""
     rows = (members.join(classes, "text_id", "left")
@@ -160,23 +167,24 @@ def classes_of_buckets(signed: DataFrame, spark: SparkSession, similarity: float
     In each round every bucket's leader is compared with the members that aren't in its class, so the
     number of comparisons is that of members. The leader then leaves the bucket. In every other round
     it is the text that shares most buckets with others: of a family of copies, that is the original or
-    near it. In between it is drawn at random, for copies that are near some others only.
+    near it. In between it is drawn at random, for copies that are near some others only. Then all texts
+    that may still be near one of another class are compared with it.
     """
+    sets = cut_lineage(signed.select("text_id", "sketch", "shingles").dropDuplicates(["text_id"]), spark, "sets")
     members = signed.select("text_id", F.explode("keys").alias("bucket")).distinct()
     classes = spark.createDataFrame([], "text_id long, class_id long")
     links = spark.createDataFrame([], "low long, high long, near boolean")
-    sets, turn = None, 0
-    while True:
+    shared = None
+    for turn in range(LEADERS):
         members = cut_lineage(_open(members, classes), spark, "members")
         if members.isEmpty():
-            return classes
-        if sets is None:
+            break
+        if shared is None:
             sizes = members.groupBy("bucket").agg(F.count("*").alias("size"))
-            shared = members.join(sizes, "bucket").groupBy("text_id").agg(F.sum("size").alias("shared"))
-            sets = cut_lineage(signed.select("text_id", "shingles", "marks").dropDuplicates(["text_id"])
-                               .join(shared, "text_id"), spark, "sets")
+            shared = cut_lineage(members.join(sizes, "bucket").groupBy("text_id")
+                                 .agg(F.sum("size").alias("shared")), spark, "shared")
         rank = F.xxhash64("bucket", "text_id") if turn % 2 else -F.col("shared")
-        leaders = members.join(sets.select("text_id", "shared"), "text_id").groupBy("bucket").agg(
+        leaders = members.join(shared, "text_id").groupBy("bucket").agg(
             F.min(F.struct(rank.alias("rank"), "text_id", "class_id")).alias("first"))
         led = members.join(leaders.select("bucket", F.col("first.text_id").alias("leader"),
                                           F.col("first.class_id").alias("leader_class")), "bucket")
@@ -184,8 +192,29 @@ def classes_of_buckets(signed: DataFrame, spark: SparkSession, similarity: float
         tested = cut_lineage(_verify(pairs, sets, similarity), spark, "verified")
         links = links.unionByName(tested)
         classes = _joined(classes, tested, spark)
-        turn += 1
-        members = _deal(_open(led.where("text_id != leader").select("bucket", "text_id"), classes), sets, turn)
+        members = led.where("text_id != leader").select("bucket", "text_id")
+    pairs = _pairs_apart(sets, classes, spark, similarity).join(links, ["low", "high"], "left_anti")
+    return _joined(classes, cut_lineage(_verify(pairs, sets, similarity), spark, "verified"), spark)
+
+
+def _pairs_apart(sets: DataFrame, classes: DataFrame, spark: SparkSession, similarity: float) -> DataFrame:
+    """All pairs of texts of different classes that can be near: each shares one of its first runs."""
+    alone = F.floor((1 - similarity) * F.size("shingles") + 1e-6).cast("int")
+    first = sets.select("text_id", F.explode(F.slice("shingles", F.lit(1), alone + 1)).alias("bucket"))
+    sizes = sets.select("text_id", "sketch", F.size("shingles").alias("size"))
+    rows = cut_lineage(_open(first, classes).join(sizes, "text_id"), spark, "apart")
+    left, right = (rows.select("bucket", *(F.col(name).alias(f"{side}_{name}")
+                                           for name in ("text_id", "class_id", "size", "sketch")))
+                   for side in ("left", "right"))
+    differ = sum(F.bit_count(F.col("left_sketch")[word].bitwiseXOR(F.col("right_sketch")[word]))
+                 for word in range(SKETCH_WORDS))
+    most = (1 - similarity) / (1 + similarity) * (F.col("left_size") + F.col("right_size")) + 1e-6
+    alike = (F.least("left_size", "right_size") >= similarity * F.greatest("left_size", "right_size")) & (
+        differ <= most)
+    return (left.join(right, "bucket")
+            .where((F.col("left_text_id") < F.col("right_text_id")) & alike
+                   & (F.col("left_class_id") != F.col("right_class_id")))
+            .select(F.col("left_text_id").alias("low"), F.col("right_text_id").alias("high")).distinct())
 
 
 def _pairs(rows: DataFrame) -> DataFrame:
@@ -248,7 +277,7 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY)
     common = common_cells(documents)
     signed = cut_lineage(
         map_arrow(documents.select(_text_hash().alias("text_id"), "text"), _sign_batches,
-                  "text_id long, keys array<long>, marks binary, shingles array<int>", bands=BANDS,
+                  "text_id long, keys array<long>, sketch array<long>, shingles array<int>", bands=BANDS,
                   rows_each=BAND_ROWS, common=common)
         .where("size(shingles) > 0"), spark, "signatures")
     classes = classes_of_buckets(signed, spark, similarity)

@@ -134,6 +134,19 @@ def test_classes_match_brute_force(spark, medium):
     assert sorted(row["doc_id"] for row in kept.collect()) == sorted(set(brute_force_classes(texts).values()))
 
 
+def test_near_texts_that_share_no_band_are_found(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BAND_ROWS", 60)  # only equal sets agree in so many registers
+    texts = {}
+    for pair in range(40):  # invented texts, each with an edited copy
+        base = words(200, 100 + pair)
+        texts |= {2 * pair: base, 2 * pair + 1: edited(base, 1 + pair % 6, pair)}
+    want = brute_force_classes(texts)
+    assert 40 < len(set(want.values())) < 80
+    rows = near_duplicates.near_duplicate_classes(
+        spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    assert {row["doc_id"]: row["class_id"] for row in rows} == want
+
+
 def test_classes_of_odd_rows(odd_documents, odd_rows, no_documents):
     rows = near_duplicates.near_duplicate_classes(odd_documents).collect()
     assert Counter(row["doc_id"] for row in rows) == Counter(name for name, _ in odd_rows)
