@@ -12,9 +12,10 @@ leader with which all others are compared, on all runs of both texts. Linked tex
 them, form a class, within which nothing more is compared. After a few leaders most copies are in classes.
 
 What is still apart is found exactly. All runs have one order, common ones last. Of two texts of the wanted
-similarity, the first runs of one, as many as it may have alone and one more, hold one of the first runs of
-the other. So all texts of different classes that share such a run are compared, and no near pair is lost.
-Sketches of the sets spare most comparisons: they never differ in more bits than the sets do in runs.
+similarity, the first runs of one, as many as it may have alone and k more, hold k of the first runs of the
+other. So all texts of different classes that share k such runs are compared, and no near pair is lost. The
+number k grows with the texts: long ones often have a passage in common, and are costly to compare.
+Sketches of the sets spare most comparisons of short texts: they never differ in more bits than the sets do in runs.
 """
 
 from __future__ import annotations
@@ -33,6 +34,8 @@ BANDS = 25
 BAND_ROWS = 5
 #: So many leaders of each bucket are compared with its members before the exact search for the rest.
 LEADERS = 3
+#: Near texts must share one of their first runs, and one more for so many runs that they have.
+RUNS_PER_SHARED = 64
 #: 64-bit numbers in a text's sketch.
 SKETCH_WORDS = 16
 
@@ -164,14 +167,16 @@ def _open(members: DataFrame, classes: DataFrame) -> DataFrame:
 def classes_of_buckets(signed: DataFrame, spark: SparkSession, similarity: float) -> DataFrame:
     """``text_id`` and ``class_id`` (the smallest text id) of all texts that are near another.
 
+    ``signed`` is a written table with one row per text.
+
     In each round every bucket's leader is compared with the members that aren't in its class, so the
     number of comparisons is that of members. The leader then leaves the bucket. In every other round
     it is the text that shares most buckets with others: of a family of copies, that is the original or
     near it. In between it is drawn at random, for copies that are near some others only. Then all texts
     that may still be near one of another class are compared with it.
     """
-    sets = cut_lineage(signed.select("text_id", "sketch", "shingles").dropDuplicates(["text_id"]), spark, "sets")
-    members = signed.select("text_id", F.explode("keys").alias("bucket")).distinct()
+    sets = signed.select("text_id", "sketch", "shingles")
+    members = signed.select("text_id", F.explode("keys").alias("bucket"))
     classes = spark.createDataFrame([], "text_id long, class_id long")
     links = spark.createDataFrame([], "low long, high long, near boolean")
     shared = None
@@ -198,9 +203,13 @@ def classes_of_buckets(signed: DataFrame, spark: SparkSession, similarity: float
 
 
 def _pairs_apart(sets: DataFrame, classes: DataFrame, spark: SparkSession, similarity: float) -> DataFrame:
-    """All pairs of texts of different classes that can be near: each shares one of its first runs."""
+    """All pairs of texts of different classes that can be near: they share enough of their first runs."""
+    def wanted(size: Column) -> Column:
+        return F.floor(size / RUNS_PER_SHARED).cast("int") + 1
+
     alone = F.floor((1 - similarity) * F.size("shingles") + 1e-6).cast("int")
-    first = sets.select("text_id", F.explode(F.slice("shingles", F.lit(1), alone + 1)).alias("bucket"))
+    first = sets.select("text_id", F.explode(F.slice("shingles", F.lit(1), alone + wanted(F.size("shingles"))))
+                        .alias("bucket"))
     sizes = sets.select("text_id", "sketch", F.size("shingles").alias("size"))
     rows = cut_lineage(_open(first, classes).join(sizes, "text_id"), spark, "apart")
     left, right = (rows.select("bucket", *(F.col(name).alias(f"{side}_{name}")
@@ -214,7 +223,9 @@ def _pairs_apart(sets: DataFrame, classes: DataFrame, spark: SparkSession, simil
     return (left.join(right, "bucket")
             .where((F.col("left_text_id") < F.col("right_text_id")) & alike
                    & (F.col("left_class_id") != F.col("right_class_id")))
-            .select(F.col("left_text_id").alias("low"), F.col("right_text_id").alias("high")).distinct())
+            .groupBy(F.col("left_text_id").alias("low"), F.col("right_text_id").alias("high"))
+            .agg(F.count("*").alias("shared"), F.min(wanted(F.least("left_size", "right_size"))).alias("wanted"))
+            .where("shared >= wanted").select("low", "high"))
 
 
 def _pairs(rows: DataFrame) -> DataFrame:
@@ -279,7 +290,7 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY)
         map_arrow(documents.select(_text_hash().alias("text_id"), "text"), _sign_batches,
                   "text_id long, keys array<long>, sketch array<long>, shingles array<int>", bands=BANDS,
                   rows_each=BAND_ROWS, common=common)
-        .where("size(shingles) > 0"), spark, "signatures")
+        .where("size(shingles) > 0").dropDuplicates(["text_id"]), spark, "signatures")
     classes = classes_of_buckets(signed, spark, similarity)
     named = (rows.groupBy("text_hash").agg(F.min("doc_id").alias("first"))
              .join(classes.withColumnRenamed("text_id", "text_hash"), "text_hash", "left")

@@ -147,6 +147,19 @@ def test_near_texts_that_share_no_band_are_found(spark, monkeypatch):
     assert {row["doc_id"]: row["class_id"] for row in rows} == want
 
 
+def test_long_texts_with_a_common_passage_are_not_compared(spark):
+    passage = [f"shared{at}" for at in range(100)]
+    texts = [" ".join(passage + [f"own{text}-{at}" for at in range(3000)]) for text in range(6)]  # invented
+    texts.append(edited(texts[0], 40, 1))
+    frame = spark.createDataFrame(list(enumerate(texts)), "text_id long, text string")
+    signed = near_duplicates.map_arrow(
+        frame, near_duplicates._sign_batches, "text_id long, keys array<long>, sketch array<long>, shingles array<int>",
+        bands=2, rows_each=2, common=np.zeros(1 << near_duplicates.CELL_BITS, bool)).cache()
+    alone = spark.createDataFrame([], "text_id long, class_id long")
+    pairs = near_duplicates._pairs_apart(signed, alone, spark, 0.8).collect()
+    assert [tuple(row) for row in pairs] == [(0, 6)]
+
+
 def test_classes_of_odd_rows(odd_documents, odd_rows, no_documents):
     rows = near_duplicates.near_duplicate_classes(odd_documents).collect()
     assert Counter(row["doc_id"] for row in rows) == Counter(name for name, _ in odd_rows)
